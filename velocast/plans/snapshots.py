@@ -61,7 +61,12 @@ EXTRACT_DAY = "2016-08-24"
 # transforms
 
 
-def normalize(raw: DataFrame, keep_id: bool = False, repairs: Sequence[tuple[str, str]] = COMPANY_REPAIRS) -> DataFrame:
+def normalize(
+    raw: DataFrame,
+    keep_id: bool = False,
+    repairs: Sequence[tuple[str, str]] = COMPANY_REPAIRS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """Normalise raw snapshots.
 
     Drops ``_id`` (unless ``keep_id``), ``position``, ``last_update`` and
@@ -69,8 +74,10 @@ def normalize(raw: DataFrame, keep_id: bool = False, repairs: Sequence[tuple[str
     with ``company`` repaired; then ``timestamp`` (collection time, wall
     clock), ``date``, ``day_dig`` (Monday 0) and ``day`` (weekday name).
     A collection time that does not parse makes all four null.  No shuffle.
+    ``keep`` names raw fields to carry along (for jobs that also need
+    ``position`` or ``last_update``).
     """
-    dropped = set(DROPPED_FIELDS) - ({"_id"} if keep_id else set())
+    dropped = set(DROPPED_FIELDS) - ({"_id"} if keep_id else set()) - set(keep)
     cols: list[Column] = []
     if keep_id and "_id" in raw.columns:
         cols.append(F.col("_id"))

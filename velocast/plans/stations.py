@@ -43,7 +43,8 @@ def deduplicated(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
 
 def typed_deduplicated(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Deduplicated snapshots, normalised (``_id`` kept), carrying only ``columns``."""
-    return normalize(deduplicated(spark, data_dir, columns), keep_id=True)
+    keep = [c for c in columns if c in ("position", "last_update")]
+    return normalize(deduplicated(spark, data_dir, columns), keep_id=True, keep=keep)
 
 
 def occupancy(df: DataFrame) -> Column:
