@@ -19,39 +19,27 @@ WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})
 COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
 
 
-def _make(parts: list[Column], valid: Column) -> Column:
-    year, month, day, hour, minute, second = parts[:6]
-    ts = F.try_make_timestamp_ntz(
-        year.cast("int"),
-        month.cast("int"),
-        day.cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        second.cast("decimal(8,6)"),
-    )
-    # make_timestamp rolls second 60 into the next minute; a clock reading
-    # of 60 seconds is not a valid time here.
-    return F.when(valid & (second.cast("double") < 60), ts)
-
-
 def parse_wallclock(text: Column) -> Column:
     """Snapshot collection time ``yyyy-M-d H:m:s[.f{1,6}]`` as timestamp_ntz.
 
     ``.5`` is half a second; a missing fraction is a whole second; null,
     empty text, ISO ``T``/``Z`` forms, zone suffixes and other date orders
-    give null, as do impossible dates such as 31 September.  One pattern
-    match validates the text and one split cuts it into fields.
+    give null, as do impossible dates such as 31 September.  A strict
+    pattern decides the form; Spark's native text-to-timestamp cast, which
+    accepts unpadded fields, reads the value (no field splitting, no
+    per-field arithmetic).
     """
-    fields = F.split(text, r"[-: ]")
-    parts = [F.get(fields, i) for i in range(6)]
-    return _make(parts, text.rlike(WALLCLOCK_PATTERN))
+    return F.when(text.rlike(WALLCLOCK_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_compact(text: Column) -> Column:
     """Observation time ``yyyyMMddHHmmss`` as timestamp_ntz, else null."""
-    spans = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
-    parts = [F.substring(text, pos, length) for pos, length in spans]
-    return _make(parts, text.rlike(COMPACT_PATTERN))
+    iso = F.concat(
+        F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"), F.substring(text, 7, 2),
+        F.lit(" "), F.substring(text, 9, 2), F.lit(":"), F.substring(text, 11, 2), F.lit(":"),
+        F.substring(text, 13, 2),
+    )
+    return F.when(text.rlike(COMPACT_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def weekday_number(date: Column) -> Column:

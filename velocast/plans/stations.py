@@ -90,12 +90,12 @@ def snapshot_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract and collection date: rows, rows stored over an hour late, and the largest lag."""
     raw = read_snapshots(spark, data_dir)
-    ts = parse_wallclock(F.col("collect_time"))
-    rows = raw.select(
+    parsed = raw.select("contract_name", "_id", parse_wallclock(F.col("collect_time")).alias("ts"))
+    rows = parsed.where(F.col("ts").isNotNull()).select(
         "contract_name",
-        ts.cast("date").alias("date"),
-        (stored_epoch_seconds(F.col("_id")) - epoch_seconds_utc(ts)).alias("lag"),
-    ).where(F.col("date").isNotNull())
+        F.col("ts").cast("date").alias("date"),
+        (stored_epoch_seconds(F.col("_id")) - epoch_seconds_utc(F.col("ts"))).alias("lag"),
+    )
     return rows.groupBy("contract_name", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("lag") > LATE_SECONDS, 1)).alias("late_rows"),
@@ -122,8 +122,10 @@ def collect_time_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stale_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: snapshots whose own last report lags collection by over an hour."""
-    raw = read_snapshots(spark, data_dir)
-    ts = parse_wallclock(F.col("collect_time"))
+    raw = read_snapshots(spark, data_dir).select(
+        "contract_name", "number", "last_update", parse_wallclock(F.col("collect_time")).alias("ts")
+    )
+    ts = F.col("ts")
     report_ms = F.col("last_update")["$numberLong"].try_cast("bigint")
     collect_us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
     staleness = F.floor((collect_us - report_ms * F.lit(1000)) / F.lit(1_000_000)).cast("bigint")
@@ -173,8 +175,10 @@ def _distinct_stations(df: DataFrame, keys: Sequence[str], extra: dict[str, Colu
 
 def stations_per_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract and country: distinct stations, snapshot rows, first and last collection date."""
-    raw = read_snapshots(spark, data_dir)
-    d = parse_wallclock(F.col("collect_time")).cast("date")
+    raw = read_snapshots(spark, data_dir).select(
+        "contract_name", "country", "number", parse_wallclock(F.col("collect_time")).cast("date").alias("_d")
+    )
+    d = F.col("_d")
     per_station = raw.groupBy("contract_name", "country", "number").agg(
         F.count(F.lit(1)).alias("_rows"), F.min(d).alias("_first"), F.max(d).alias("_last")
     )

@@ -31,8 +31,9 @@ PERIOD = ("2016-08-01", "2016-10-31")
 
 def typed_observations(parsed: DataFrame, keep: tuple[str, ...] = ("numer_sta",)) -> DataFrame:
     """Typed observation rows: ``keep`` columns, then date, ff, rr*, timestamp, temperature, humidite."""
-    ts = parse_compact(F.col("date"))
-    return parsed.select(
+    stamped = parsed.select(*keep, *RAW_MEASURES, parse_compact(F.col("date")).alias("_ts"))
+    ts = F.col("_ts")
+    return stamped.select(
         *keep,
         ts.cast("date").alias("date"),
         to_double(F.col("ff")).alias("ff"),
