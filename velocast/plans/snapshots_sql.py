@@ -115,3 +115,9 @@ FROM (SELECT DISTINCT banking, bike_stands, bonus, contract_name, country, name,
 SNAPSHOT_PREVIEW_SQL = "SELECT * FROM station_snapshots ORDER BY _id LIMIT 10"
 
 LAND_SNAPSHOTS_SQL = "SELECT * FROM station_snapshots"
+
+# The normalised table with _id kept and one row per record id (rows equal
+# in _id are copies).
+DISTINCT_NORMALIZED_RECORDS_SQL = (
+    NORMALIZED_CTE.replace("SELECT address,", "SELECT _id, address,") + "SELECT DISTINCT * FROM normalized"
+)
