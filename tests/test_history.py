@@ -21,8 +21,9 @@ def test_matches_reference(spark, sf_dir, duck, job, sql):
 
 
 def test_status_changes(spark, sf_dir, duck):
+    assert_same_rows(H.station_status_changes(spark, sf_dir), duck, Q.STATION_STATUS_CHANGES_SQL)
     typed = typed_deduplicated(spark, sf_dir, ["status"])
-    assert_same_rows(H.station_status_changes(typed), duck, Q.STATION_STATUS_CHANGES_SQL)
+    assert_same_rows(H.status_changes(typed), duck, Q.STATION_STATUS_CHANGES_SQL)
 
 
 def test_history_merge_is_idempotent(spark, sf_dir, tmp_path):

@@ -165,7 +165,12 @@ def _dedup_for_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumns({"lat": pos["lat"], "lng": pos["lng"], "_has_position": pos.isNotNull()})
 
 
-def station_status_changes(typed: DataFrame) -> DataFrame:
+def station_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a station's status (open to closed and back), in timestamp order."""
+    return status_changes(typed_deduplicated(spark, data_dir, ["status"]))
+
+
+def status_changes(typed: DataFrame) -> DataFrame:
     """Rows whose status differs from the station's previous row, in timestamp order."""
     rows = typed.where(
         F.col("contract_name").isNotNull() & F.col("timestamp").isNotNull() & F.col("status").isNotNull()

@@ -121,3 +121,6 @@ LAND_SNAPSHOTS_SQL = "SELECT * FROM station_snapshots"
 DISTINCT_NORMALIZED_RECORDS_SQL = (
     NORMALIZED_CTE.replace("SELECT address,", "SELECT _id, address,") + "SELECT DISTINCT * FROM normalized"
 )
+
+# Raw snapshots with one row per record id.
+DISTINCT_RAW_RECORDS_SQL = "SELECT DISTINCT * FROM station_snapshots"
