@@ -84,10 +84,11 @@ def checked_pages(pages: DataFrame) -> DataFrame:
     return checked.withColumn("_passes", F.coalesce(ok, F.lit(False)))
 
 
-def calendar_rows(checked: DataFrame) -> DataFrame:
-    """Dated daily rows of the pages that pass the day-count check."""
-    rows = positional_rows(checked.where("_passes"), ["station", "wmo", "_month"])
+def calendar_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dated daily rows of the pages that pass the day-count check (``keep``: extra page columns first)."""
+    rows = positional_rows(checked.where("_passes"), [*keep, "station", "wmo", "_month"])
     return rows.select(
+        *keep,
         "station",
         "wmo",
         F.date_add(F.col("_month"), F.col("pos")).alias("date"),

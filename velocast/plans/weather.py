@@ -190,30 +190,49 @@ def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upsert_daily_means(typed: DataFrame, detail_table: str, daily_table: str, batch_id: int) -> None:
+    """Append one delivery's typed rows and upsert the (station, date) keys it touched.
+
+    The touched keys are recomputed from every row delivered so far, never
+    from the new rows alone.  Both tables commit per batch, so repeating a
+    batch after a failure changes nothing.
+    """
+    spark = typed.sparkSession
+    if batch_id in ledger.committed_batches(spark, daily_table):
+        return
+    rows = typed.where(F.col("date").isNotNull())
+    ledger.write_batch(rows, detail_table, batch_id)
+    touched = rows.select("numer_sta", "date").distinct()
+    detail = ledger.read_committed(spark, detail_table)
+    relevant = detail.join(
+        touched,
+        on=[detail["numer_sta"].eqNullSafe(touched["numer_sta"]), detail["date"] == touched["date"]],
+        how="left_semi",
+    )
+    ledger.write_batch(daily_means(relevant, ("numer_sta",), count=True), daily_table, batch_id)
+
+
+def current_daily_means(spark: SparkSession, daily_table: str) -> DataFrame:
+    """The upserted daily table: the latest version of every (station, date)."""
+    return ledger.latest_per_key(ledger.read_committed(spark, daily_table), ["numer_sta", "date"])
+
+
 def daily_summary_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Maintain the per-station daily table as monthly files arrive, one delivery per file.
+    """Maintain the per-station daily table as monthly files arrive, one delivery per file in name order.
 
-    Each delivery appends its typed lines to a detail ledger, then
+    Each delivery appends its typed lines to a detail table, then
     recomputes only the (station, date) keys it touched from all lines
-    delivered so far and upserts them into the daily ledger.  Both ledgers
-    commit per delivery, so a re-run or a restart leaves the same tables.
+    delivered so far and upserts them; a re-run or a restart leaves the
+    same tables.
     """
+    from velocast.sources.observations import header_layouts, merged_columns
+
     lines = read_synop_lines(spark, data_dir)
     base = table or new_table_path(spark, "daily_summary_upsert").rsplit("/", 1)[0]
     detail_table, daily_table = f"{base}/detail", f"{base}/daily"
     names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    from velocast.sources.observations import header_layouts, merged_columns
-
     columns = merged_columns(header_layouts(lines))
     for batch, name in enumerate(names):
-        if batch in ledger.committed_batches(spark, daily_table):
-            continue
         delivery = parse_observation_lines(lines.where(F.col("file_name") == name), columns)
-        typed = typed_observations(delivery).where(F.col("date").isNotNull())
-        ledger.write_batch(typed, detail_table, batch)
-        touched = typed.select("numer_sta", "date").distinct()
-        detail = ledger.read_committed(spark, detail_table)
-        relevant = detail.join(touched, on=[detail["numer_sta"].eqNullSafe(touched["numer_sta"]), detail["date"] == touched["date"]], how="left_semi")
-        ledger.write_batch(daily_means(relevant, ("numer_sta",), count=True), daily_table, batch)
-    daily = ledger.read_committed(spark, daily_table)
-    return ledger.latest_per_key(daily, ["numer_sta", "date"])
+        upsert_daily_means(typed_observations(delivery), detail_table, daily_table, batch)
+    return current_daily_means(spark, daily_table)

@@ -205,3 +205,73 @@ def _current(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
         raise ValueError(f"no micro-batch was committed to {table}")
     return ledger.latest_per_key(rows, keys)
 
+
+
+CHANGE_KEY = ["contract_name", "number", "changed_at"]
+
+
+def stream_station_status_changes(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
+    """Each station's status changes in collection-time order, corrected when late rows arrive.
+
+    Every micro-batch stores its new snapshots (repeats of a stored
+    snapshot are dropped; the first arrival has the smallest id).  For each
+    station it touched, the changes from its earliest new row on are
+    recomputed from the stored rows, starting at the row just before; those
+    replace the changes emitted earlier for that span, and emitted changes
+    that no longer hold are written as deletions.  All of it is committed
+    under the micro-batch id.
+    """
+    from velocast.operators.relational import first_by_order
+    from velocast.plans.history import status_changes
+
+    base, changes_table, checkpoint = _folders(spark, "stream_station_status_changes", out_dir)
+    rows_table = f"{base}/rows"
+    feed = snapshot_feed(spark, source_dir, files_per_trigger)
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        epoch = int(epoch_id)
+        if epoch in ledger.committed_batches(spark, changes_table):
+            return
+        typed = normalize(
+            first_by_order(batch, SNAPSHOT_KEY, "_id", ["_id", *SNAPSHOT_KEY, "status"]), keep_id=True
+        ).where(F.col("contract_name").isNotNull() & F.col("timestamp").isNotNull() & F.col("status").isNotNull())
+        fresh = typed.select("_id", "contract_name", "number", "timestamp", "status")
+        stored = ledger.read_committed(spark, rows_table)
+        if stored is not None:
+            earlier = stored.where(F.col(ledger.BATCH) < epoch)
+            fresh = fresh.join(earlier, on=["contract_name", "number", "timestamp", "status"], how="left_anti")
+        ledger.write_batch(fresh, rows_table, epoch)
+        everything = ledger.read_committed(spark, rows_table).where(F.col(ledger.BATCH) <= epoch).drop(ledger.BATCH)
+        new_rows = ledger.read_committed(spark, rows_table).where(F.col(ledger.BATCH) == epoch)
+        first_new = new_rows.groupBy("contract_name", "number").agg(F.min("timestamp").alias("_from"))
+        with_from = everything.join(first_new, on=["contract_name", "number"])
+        start = with_from.where(F.col("timestamp") < F.col("_from")).groupBy("contract_name", "number").agg(
+            F.max("timestamp").alias("_start")
+        )
+        span = with_from.join(start, on=["contract_name", "number"], how="left").where(
+            F.col("timestamp") >= F.coalesce(F.col("_start"), F.col("_from"))
+        )
+        recomputed = status_changes(span.drop("_from", "_start")).join(first_new, on=["contract_name", "number"]).where(
+            F.col("changed_at") >= F.col("_from")
+        ).drop("_from").withColumn("deleted", F.lit(False))
+        emitted = ledger.read_committed(spark, changes_table)
+        out = recomputed
+        if emitted is not None:
+            current = ledger.latest_per_key(emitted.where(F.col(ledger.BATCH) < epoch), CHANGE_KEY)
+            stale = current.where(~F.col("deleted")).join(first_new, on=["contract_name", "number"]).where(
+                F.col("changed_at") >= F.col("_from")
+            ).drop("_from").join(recomputed.select(*CHANGE_KEY), on=CHANGE_KEY, how="left_anti")
+            out = recomputed.unionByName(stale.withColumn("deleted", F.lit(True)))
+        ledger.write_batch(out, changes_table, epoch)
+
+    query = (
+        feed.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    current = _current(spark, changes_table, CHANGE_KEY)
+    return current.where(~F.col("deleted")).drop("deleted")
