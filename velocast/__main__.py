@@ -10,9 +10,9 @@ import argparse
 import inspect
 import logging
 
-from velocast.plans import calendar, geography, history, merges, mix, snapshots, stations, weather
+from velocast.plans import calendar, geography, history, merges, mix, models, snapshots, stations, weather
 
-MODULES = (snapshots, stations, history, geography, weather, calendar, mix, merges)
+MODULES = (snapshots, stations, history, geography, weather, calendar, mix, merges, models)
 
 
 def jobs() -> dict:
