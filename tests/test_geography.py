@@ -15,7 +15,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference(spark, sf_dir, duck, job, sql):
-    assert_same_rows(getattr(G, job)(spark, sf_dir), duck, sql, digits=4)
+    assert_same_rows(getattr(G, job)(spark, sf_dir), duck, sql, digits=9)
 
 
 def test_nearest_neighbour_handles_isolated_and_polar_points(spark):
