@@ -27,7 +27,9 @@ def kmeans_by_group(
     table.  Centroids are checkpointed every iteration.  Returns the points
     with ``zone`` (1..k), the zone's centroid and size.
     """
-    pts = points.select(*groups, *ids, "lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    pts = cut_lineage(
+        points.select(*groups, *ids, "lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    )
     sizes = pts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     h = F.xxhash64(*[F.col(c) for c in ids])
     w = Window.partitionBy(*groups).orderBy(h, *ids)
