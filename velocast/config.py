@@ -60,10 +60,14 @@ def _join(root: str, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used by iterative algorithms so that a lost executor does not replay
-    the whole lineage, and the plan does not grow with every iteration.
+    Used where a result is read more than once (iterations, branches that
+    prune different columns) so that its lineage is computed once, a lost
+    executor does not replay it, and plans do not grow with every
+    iteration.  Unlike an eager RDD checkpoint, the input is computed once.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -76,3 +76,41 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: str, columns: Sequ
         else:
             select.append(F.col(f"_first.{c}").alias(c))
     return out.select(*select)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns; names that are absent are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def union_by_name(frames: Sequence[DataFrame], allow_missing: bool = True) -> DataFrame:
+    """Append any number of tables by column name, keeping duplicates."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=allow_missing)
+    return out
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """The number of rows as a one-row table (``count``), computed by the executors."""
+    return df.agg(F.count(F.lit(1)).alias("count"))
+
+
+def preview(df: DataFrame, rows: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``rows`` rows; with ``order_by`` a deterministic top-k instead of any rows."""
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(rows)
+
+
+def date_spine(ranges: DataFrame, start: str, end: str, out: str = "date") -> DataFrame:
+    """One row per day in ``[start, end)`` for every row of ``ranges``; none when start >= end.
+
+    Generated with ``sequence`` and ``explode`` inside each row, so spines
+    for many ranges are built in parallel without a join.
+    """
+    s, e = F.col(start).cast("date"), F.col(end).cast("date")
+    valid = ranges.where(s < e)
+    return valid.select("*", F.explode(F.sequence(s, F.date_sub(e, 1))).alias(out))

@@ -66,3 +66,42 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     if schema is not None:
         reader = reader.schema(schema)
     return reader.option("mode", "PERMISSIVE").json(path)
+
+
+def read_semicolon_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read ``;``-separated files, each by its own header, every value as text.
+
+    Files are read one layout at a time and combined by column name (a
+    column a file lacks is null), so files whose headers list the columns
+    in different orders never have their values swapped.  Values keep
+    leading zeros; a trailing ``;`` adds no column; lines repeating the
+    header anywhere in a file are dropped.  Tables of lines, as produced by
+    an ingestion step, are read with
+    :func:`velocast.sources.observations.parse_observation_lines` instead.
+    """
+    from pyspark.sql import functions as F
+
+    frames = []
+    for path in paths:
+        df = (
+            spark.read.option("sep", ";")
+            .option("header", "true")
+            .option("inferSchema", "false")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
+        named = [c for c in df.columns if not (c.startswith("_c") and c[2:].isdigit())]
+        df = df.select(*[F.col(f"`{c}`") for c in named])
+        repeated = F.lit(True)
+        for c in named:
+            repeated = repeated & F.col(f"`{c}`").eqNullSafe(F.lit(c))
+        frames.append(df.where(~repeated).withColumn("file_name", F.lit(path)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
