@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
     table = jobs()
     if args.list or not args.job:
@@ -47,7 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     logging.basicConfig(level=logging.INFO)
-    spark = SparkSession.builder.appName(f"velocast-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"velocast-{args.job}")
+    if args.master:
+        builder = builder.master(args.master)
+    spark = builder.getOrCreate()
     table[args.job](spark, args.data_dir).show(args.show, truncate=False)
 
 
