@@ -163,3 +163,11 @@ def test_land_json_keeps_values(spark, tmp_path, sf_dir):
     landed = land_snapshots(spark, str(tmp_path / "json"), out_dir=str(tmp_path / "landed"))
     assert landed.columns == raw.columns
     assert landed.exceptAll(raw).count() == 0 and raw.exceptAll(landed).count() == 0
+
+
+def test_export_extract_modes(spark, sf_dir):
+    from velocast.plans.snapshots import export_extract
+
+    assert export_extract(spark, sf_dir, "one-day", "2016-08-24", show=False).count() >= 0
+    with pytest.raises(ValueError):
+        export_extract(spark, sf_dir, "three-day", None)

@@ -280,3 +280,25 @@ def snapshot_preview(spark: SparkSession, data_dir: str, rows: int = 10, show: b
     if show:
         report(first, "snapshot preview", rows)
     return first
+
+
+EXTRACT_MODES = ("contract", "one-day", "two-day")
+
+
+def export_extract(
+    spark: SparkSession, data_dir: str, mode: str, condition, out_dir: str | None = None, show: bool = True
+) -> DataFrame:
+    """Run one of the extract jobs by mode name.
+
+    ``contract``: ``condition`` is a contract name, saved as Parquet;
+    ``one-day``: a date, saved as CSV; ``two-day``: a pair of exclusive
+    bounds, saved as CSV.  An unknown mode is an error rather than a
+    silent no-op.
+    """
+    if mode == "contract":
+        return extract_contract(spark, data_dir, condition, out_dir, show)
+    if mode == "one-day":
+        return extract_day(spark, data_dir, condition, out_dir, show)
+    if mode == "two-day":
+        return extract_date_range(spark, data_dir, tuple(condition), out_dir, show)
+    raise ValueError(f"unknown extract mode {mode!r}; expected one of {', '.join(EXTRACT_MODES)}")
