@@ -48,10 +48,9 @@ def save_result(
 
 
 def report(df: DataFrame, label: str, rows: int = 10) -> None:
-    """Log the row count and the first rows of a saved result (through the ``velocast`` logger)."""
-    log.info("%s: %d rows", label, df.count())
-    for row in df.limit(rows).collect():
-        log.info("%s", row)
+    """Print the row count and show the first rows of a saved result."""
+    print(f"{label}: {df.count()} rows")
+    df.show(rows, truncate=False)
 
 
 def new_table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:

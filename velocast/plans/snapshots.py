@@ -21,7 +21,7 @@ from velocast.operators.relational import (
     filter_equals,
     keep_columns,
 )
-from velocast.plans.outputs import log, report, save_result
+from velocast.plans.outputs import report, save_result
 from velocast.sources import files
 from velocast.sources.tables import read_snapshots
 
@@ -275,7 +275,7 @@ def snapshot_preview(spark: SparkSession, data_dir: str, rows: int = 10, show: b
     """The raw table's first rows by ``_id`` (a top-k, not a full sort), with its schema printed."""
     raw = read_snapshots(spark, data_dir)
     if show:
-        log.info("schema:\n%s", raw.schema.treeString())
+        raw.printSchema()
     first = raw.orderBy("_id").limit(rows)
     if show:
         report(first, "snapshot preview", rows)
