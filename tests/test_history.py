@@ -54,3 +54,23 @@ def test_sequence_matches_plain_window_with_tiny_chunks(spark):
     )
     cols = ["k", "t", "flag", "v", "prev_v", "prev_exists", "run"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_nearest_valid_matches_plain_windows_with_tiny_chunks(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from velocast.operators.sequence import with_nearest_valid
+
+    vals = [None, 1.0, None, None, 4.0, None, 6.0, None, None]
+    rows = [("a", i, v) for i, v in enumerate(vals)] + [("b", 0, None), ("b", 1, 2.0)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    got = with_nearest_valid(df, ["k"], "t", "v", before="b", after="a", chunk=F.floor(F.col("t") / 2))
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select(
+        "k", "t", "v",
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("b"),
+        F.first("v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("a"),
+    )
+    cols = ["k", "t", "v", "b", "a"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())

@@ -190,12 +190,23 @@ count_by_capacity = _count_job("count_by_capacity")
 
 
 def network_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Nine count levels from one scan; each level is also saved as its own CSV table."""
+    """Nine count levels from one scan; each level is also saved as its own CSV table.
+
+    The nine CSV writes read the small saved profile and are submitted
+    together, so they share the cluster instead of queueing one by one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     profile = save_result(network_profile_table(normalized_snapshots(spark, data_dir)), "network_profile", out_dir)
     base = out_dir or files_base(profile)
-    for level, (name, keys) in enumerate(COUNT_LEVELS.items(), start=1):
+
+    def write_level(item: tuple[int, tuple[str, tuple[str, ...]]]) -> None:
+        level, (name, keys) = item
         one = profile.where(F.col("level") == level).select(*keys, "count")
         files.write_csv(one, f"{base}/levels/{name}", single_file=True)
+
+    with ThreadPoolExecutor(max_workers=len(COUNT_LEVELS)) as pool:
+        list(pool.map(write_level, enumerate(COUNT_LEVELS.items(), start=1)))
     return profile
 
 

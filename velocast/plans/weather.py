@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velocast.functions.numbers import is_missing, kelvin_to_celsius, percent_to_fraction, to_double
 from velocast.functions.times import parse_compact
-from velocast.operators.sequence import with_last_valid
+from velocast.operators.sequence import with_nearest_valid
 from velocast.plans.outputs import new_table_path, save_result
 from velocast.sources import files, ledger
 from velocast.sources.observations import parse_observation_lines
@@ -173,8 +173,7 @@ def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     points = points.where(F.col("numer_sta").isNotNull()).withColumn(
         "_obs", F.when(F.col("temperature").isNotNull(), F.struct(F.col("timestamp").alias("t"), F.col("temperature").alias("v")))
     )
-    before = with_last_valid(points, ["numer_sta"], "timestamp", "_obs", "_before", forward=True)
-    both = with_last_valid(before, ["numer_sta"], "timestamp", "_obs", "_after", forward=False)
+    both = with_nearest_valid(points, ["numer_sta"], "timestamp", "_obs", before="_before", after="_after")
     t0 = F.unix_micros(F.col("_before.t").cast("timestamp"))
     t1 = F.unix_micros(F.col("_after.t").cast("timestamp"))
     t = F.unix_micros(F.col("timestamp").cast("timestamp"))
