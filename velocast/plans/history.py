@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velocast.operators.sequence import with_previous, with_running_sum
+from velocast.operators.sequence import with_nearest_valid, with_previous
 from velocast.plans.snapshots import normalize
 from velocast.plans.stations import STATION_KEY, typed_deduplicated
 from velocast.sources import ledger
@@ -60,22 +60,19 @@ def station_usage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_closure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive CLOSED snapshots per station, with when the station reopened.
 
-    Closed runs are numbered by a running count of run starts; every row up
-    to the next run start carries the run's number, so the run's first
-    non-CLOSED row is its reopening.
+    Every CLOSED row of one run has the same next non-CLOSED row - the
+    reopening - and rows of different runs have different ones (a
+    non-CLOSED row separates them; a run that ends the data has none).  So
+    one nearest-value pass and one aggregation find all runs.
     """
     rows = _station_rows(spark, data_dir, ["status"], ["status"]).select(*STATION_KEY, *ORDER, "status")
-    seq = with_previous(rows, STATION_KEY, ORDER, ["status"])
     closed = F.col("status") == "CLOSED"
-    starts = seq.withColumn(
-        "_start", F.when(closed & ~F.coalesce(F.col("prev_status") == "CLOSED", F.lit(False)), 1).otherwise(0)
-    )
-    numbered = with_running_sum(starts, STATION_KEY, ORDER, "_start", "_run").where(F.col("_run") > 0)
-    runs = numbered.groupBy(*STATION_KEY, "_run").agg(
-        F.min(F.when(closed, F.col("timestamp"))).alias("closed_from"),
-        F.max(F.when(closed, F.col("timestamp"))).alias("closed_to"),
-        F.min(F.when(~closed, F.col("timestamp"))).alias("reopened_at"),
-        F.count(F.when(closed, 1)).alias("snapshots"),
+    marked = rows.withColumn("_open_at", F.when(~closed, F.col("timestamp")))
+    seq = with_nearest_valid(marked, STATION_KEY, ORDER, "_open_at", after="reopened_at")
+    runs = seq.where(closed).groupBy(*STATION_KEY, "reopened_at").agg(
+        F.min("timestamp").alias("closed_from"),
+        F.max("timestamp").alias("closed_to"),
+        F.count(F.lit(1)).alias("snapshots"),
     )
     return runs.select(*STATION_KEY, "closed_from", "closed_to", "reopened_at", "snapshots")
 
@@ -97,16 +94,17 @@ def station_versions(typed: DataFrame) -> DataFrame:
     same = F.lit(True)
     for f in VERSION_FIELDS:
         same = same & F.col(f).eqNullSafe(F.col(f"prev_{f}"))
-    flagged = seq.withColumn("_new", F.when(F.col("prev_exists") & same, 0).otherwise(1))
-    numbered = with_running_sum(flagged, STATION_KEY, ORDER, "_new", "version")
-    versions = numbered.groupBy(*STATION_KEY, "version").agg(
-        F.min(F.struct(*ORDER, *VERSION_FIELDS)).alias("_first")
+    # A version is identified by its first row: the station's first row, or
+    # a row whose attributes differ from the row before.
+    firsts = seq.where(~(F.col("prev_exists") & same))
+    numbered = firsts.withColumn(
+        "version", F.row_number().over(Window.partitionBy(*STATION_KEY).orderBy(*ORDER))
     )
-    return versions.select(
+    return numbered.select(
         *STATION_KEY,
         F.col("version").cast("int").alias("version"),
-        *[F.col(f"_first.{f}").alias(f) for f in VERSION_FIELDS],
-        F.col("_first.timestamp").alias("valid_from"),
+        *VERSION_FIELDS,
+        F.col("timestamp").alias("valid_from"),
     )
 
 
