@@ -171,3 +171,31 @@ def test_export_extract_modes(spark, sf_dir):
     assert export_extract(spark, sf_dir, "one-day", "2016-08-24", show=False).count() >= 0
     with pytest.raises(ValueError):
         export_extract(spark, sf_dir, "three-day", None)
+
+
+def test_iso_date(spark):
+    assert one(spark, TM.parse_iso_date, "2016-8-1") == dt.date(2016, 8, 1)
+    assert one(spark, TM.parse_iso_date, "2016-02-30") is None
+    assert one(spark, TM.parse_iso_date, "01/08/2016") is None
+
+
+def test_daily_calendar_csv_reads_back_typed(spark, sf_dir, tmp_path):
+    from velocast.plans import calendar as C
+
+    saved = C.daily_calendar(spark, sf_dir, out_dir=str(tmp_path / "cal"))
+    back = C.read_daily_calendar_csv(spark, str(tmp_path / "cal" / "calendar" / "csv"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, saved.collect()), key=str)
+
+
+def test_chunking_ignores_session_zone(spark):
+    from velocast.operators.sequence import with_previous
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = [("a", dt.datetime(2016, 8, 1, h, m), float(h * 60 + m)) for h in range(3) for m in (0, 20, 40)]
+        df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v double")
+        got = sorted((r.t, r.prev_v) for r in with_previous(df, ["k"], ["t"], ["v"]).collect())
+        want = [(t, None if i == 0 else rows[i - 1][2]) for i, (_, t, _) in enumerate(rows)]
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

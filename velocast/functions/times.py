@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # hour, minute and second may be unpadded.  Nothing else is accepted.
 WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?$"
 
+# yyyy-M-d, the date format of the saved daily calendar.
+ISO_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+
 # yyyyMMddHHmmss, the time format of weather-observation files.
 COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
 
@@ -32,6 +35,11 @@ def parse_wallclock(text: Column) -> Column:
     return F.when(text.rlike(WALLCLOCK_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parse_iso_date(text: Column) -> Column:
+    """``yyyy-M-d`` text as a date; any other form, or an impossible date, gives null."""
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
+
+
 def parse_compact(text: Column) -> Column:
     """Observation time ``yyyyMMddHHmmss`` as timestamp_ntz, else null."""
     iso = F.concat(

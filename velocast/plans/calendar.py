@@ -158,3 +158,18 @@ def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = counts.groupBy("station").agg(F.sum("days").alias("_total"))
     joined = counts.join(totals, on=[counts["station"].eqNullSafe(totals["station"])]).drop(totals["station"])
     return joined.select("station", "weather", "days", (F.col("days") / F.col("_total")).alias("share"))
+
+
+def read_daily_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved daily-calendar CSV back with its types (dates, and numbers with non-numbers as null)."""
+    from velocast.functions.numbers import to_double
+    from velocast.functions.times import parse_iso_date
+
+    text = files.read_semicolon_csv(spark, [path])
+    return text.select(
+        "station",
+        "wmo",
+        parse_iso_date(F.col("date")).alias("date"),
+        "weather",
+        *[to_double(F.col(c)).alias(c) for c in ("tempMax", "tempMin", "precipitation")],
+    )
