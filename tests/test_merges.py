@@ -28,7 +28,7 @@ def test_restart_after_uncommitted_batch(spark, sf_dir, tmp_path):
     table = str(tmp_path / "restart")
     part = M.normalize(M.read_snapshots(spark, sf_dir), keep_id=True)
     # A failed attempt: batch 0's files are written but its commit marker is not.
-    part.limit(5).write.mode("overwrite").parquet(f"{table}/{ledger.BATCH}=0")
+    part.limit(5).write.parquet(f"{table}/{ledger.BATCH}=0/{ledger.ATTEMPT}=afailed")
     assert ledger.read_committed(spark, table) is None
     got = M.incremental_snapshot_merge(spark, sf_dir, table=table)
     assert got.count() == got.select("_id").distinct().count()

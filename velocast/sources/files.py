@@ -44,8 +44,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
-    """Write a semicolon-separated UTF-8 CSV with a header and no index column."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
+    """Write a semicolon-separated UTF-8 CSV with a header and no index column; the path must be new."""
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 

@@ -1,16 +1,20 @@
 """Batch-committed Parquet tables: idempotent appends and upserts without a table format.
 
-A ledger table is a folder of batch partitions, ``<table>/batch_id=<id>/``,
-plus one commit marker per finished batch in ``<table>/_commits/``.
-Readers see committed batches only.  Writing a batch first overwrites its
-own partition (clearing any files a failed attempt left), then writes the
-marker; so a re-run of a batch, or a restart after a failure at any point,
-leaves the same committed table.  Spark ignores ``_``-prefixed folders
-when it reads the table itself, and only public DataFrame I/O is used.
+A ledger table is a folder of batch partitions,
+``<table>/batch_id=<id>/attempt=<uuid>/``, plus commit markers in
+``<table>/_commits/``.  Every write of a batch goes to a new attempt
+folder and is then committed by a marker naming that attempt; readers see
+committed attempts only.  A batch that is already committed is not
+written again, so a re-run of a batch, or a restart after a failure at
+any point, leaves the same committed table; files of an attempt that
+never committed are ignored (nothing is deleted).  Spark skips
+``_``-prefixed folders when it reads the table itself, and only public
+DataFrame I/O is used.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,42 +23,55 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def _commits(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
 
-def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    """Ids of the committed batches, ascending (a handful of small marker files)."""
+def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
+    """The committed attempt of every batch (the least one if a batch was committed twice)."""
     try:
         marks = spark.read.parquet(_commits(table))
     except AnalysisException:
-        return []
-    return sorted(int(r[0]) for r in marks.select(BATCH).distinct().collect())
+        return {}
+    rows = marks.groupBy(BATCH).agg(F.min(F.col(ATTEMPT).cast("string")).alias(ATTEMPT)).collect()
+    return {int(r[BATCH]): r[ATTEMPT] for r in rows}
+
+
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the committed batches, ascending."""
+    return sorted(committed_attempts(spark, table))
 
 
 def read_committed(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
-    """All committed batches of the table (with ``batch_id``), or None when there is none."""
-    ids = committed_batches(spark, table)
-    if not ids:
+    """All committed batches of the table (with ``batch_id``), or None when there is none.
+
+    The filter is on partition columns, so uncommitted attempts are never read.
+    """
+    attempts = committed_attempts(spark, table)
+    if not attempts:
         return None
     reader = spark.read.option("basePath", table)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table)
-    return df.where(F.col(BATCH).isin(ids))
+    keys = [f"{b}/{a}" for b, a in attempts.items()]
+    chosen = F.concat_ws("/", F.col(BATCH).cast("string"), F.col(ATTEMPT).cast("string")).isin(keys)
+    return df.where(chosen).drop(ATTEMPT)
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one batch and commit it.  Re-writing a committed batch is a no-op."""
+    """Write one batch to a new attempt folder and commit it; a committed batch is left as it is."""
     spark = df.sparkSession
-    if batch_id in committed_batches(spark, table):
+    if batch_id in committed_attempts(spark, table):
         return
-    path = f"{table.rstrip('/')}/{BATCH}={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("_b"))
-    marker.write.mode("overwrite").parquet(f"{_commits(table)}/{BATCH}={batch_id}")
+    # A letter first, so partition discovery always reads the attempt as text.
+    attempt = "a" + uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    marker = spark.range(1).select(F.lit(1).alias("_committed"))
+    marker.write.mode("errorifexists").parquet(f"{_commits(table)}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
