@@ -52,6 +52,12 @@ PROFILE_COLUMNS = (
 # Station location attributes, in raw table order.
 LOCATION_FIELDS = ("banking", "bike_stands", "bonus", "contract_name", "country", "name", "number", "position")
 
+# Columns of the normalised table, in order.
+NORMALIZED_COLUMNS = (
+    "address", "available_bike_stands", "available_bikes", "banking", "bike_stands", "bonus", "company",
+    "contract_name", "country", "name", "number", "status", "timestamp", "date", "day_dig", "day",
+)
+
 HOT_CONTRACT = "Paris"
 WEEK_BOUNDS = ("2016-08-23", "2016-08-31")
 EXTRACT_DAY = "2016-08-24"
@@ -160,8 +166,19 @@ def land_snapshots(spark: SparkSession, json_path: str, out_dir: str | None = No
 
 
 def normalize_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Normalise the landed raw table and save it as a new Parquet table."""
-    return save_result(normalized_snapshots(spark, data_dir), "normalize_snapshots", out_dir)
+    """Normalise the landed raw table and save it as a new Parquet table, partitioned by date.
+
+    The date partitions let later date filters (the extracts, daily jobs)
+    skip every other day's files instead of scanning the whole table.
+    """
+    return save_result(normalized_snapshots(spark, data_dir), "normalize_snapshots", out_dir, partition_by=["date"])
+
+
+def normalized_source(spark: SparkSession, data_dir: str, normalized_path: str | None = None) -> DataFrame:
+    """Normalised snapshots: a saved date-partitioned table when given, else the raw table normalised on the fly."""
+    if normalized_path is None:
+        return normalized_snapshots(spark, data_dir)
+    return spark.read.parquet(normalized_path).select(*NORMALIZED_COLUMNS)
 
 
 def _count_job(level: str):
@@ -217,10 +234,15 @@ def files_base(saved: DataFrame) -> str:
 
 
 def extract_contract(
-    spark: SparkSession, data_dir: str, contract: str = HOT_CONTRACT, out_dir: str | None = None, show: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    contract: str = HOT_CONTRACT,
+    out_dir: str | None = None,
+    show: bool = True,
+    normalized_path: str | None = None,
 ) -> DataFrame:
     """One contract's normalised snapshots (exact name match), saved as new Parquet."""
-    rows = filter_equals(normalized_snapshots(spark, data_dir), "contract_name", contract)
+    rows = filter_equals(normalized_source(spark, data_dir, normalized_path), "contract_name", contract)
     saved = save_result(rows, "extract_contract", out_dir)
     if show:
         report(saved, f"contract {contract}")
@@ -228,18 +250,25 @@ def extract_contract(
 
 
 def extract_day(
-    spark: SparkSession, data_dir: str, day: str = EXTRACT_DAY, out_dir: str | None = None, show: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    day: str = EXTRACT_DAY,
+    out_dir: str | None = None,
+    show: bool = True,
+    normalized_path: str | None = None,
 ) -> DataFrame:
     """Normalised snapshots of one calendar day, saved as semicolon CSV."""
-    rows = filter_day(normalized_snapshots(spark, data_dir), day)
+    rows = filter_day(normalized_source(spark, data_dir, normalized_path), day)
     saved = save_result(rows, "extract_day", out_dir, csv=True, csv_single_file=False)
     if show:
         report(saved, f"day {day}")
     return saved
 
 
-def date_range_rows(spark: SparkSession, data_dir: str, bounds: tuple[str, str] = WEEK_BOUNDS) -> DataFrame:
-    return filter_date_range(normalized_snapshots(spark, data_dir), *bounds)
+def date_range_rows(
+    spark: SparkSession, data_dir: str, bounds: tuple[str, str] = WEEK_BOUNDS, normalized_path: str | None = None
+) -> DataFrame:
+    return filter_date_range(normalized_source(spark, data_dir, normalized_path), *bounds)
 
 
 def extract_date_range(
@@ -248,9 +277,11 @@ def extract_date_range(
     bounds: tuple[str, str] = WEEK_BOUNDS,
     out_dir: str | None = None,
     show: bool = True,
+    normalized_path: str | None = None,
 ) -> DataFrame:
     """Normalised snapshots strictly between two dates, saved as semicolon CSV."""
-    saved = save_result(date_range_rows(spark, data_dir, bounds), "extract_date_range", out_dir, csv=True, csv_single_file=False)
+    rows = date_range_rows(spark, data_dir, bounds, normalized_path)
+    saved = save_result(rows, "extract_date_range", out_dir, csv=True, csv_single_file=False)
     if show:
         report(saved, f"dates strictly between {bounds[0]} and {bounds[1]}")
     return saved
@@ -268,9 +299,11 @@ def contract_week(
     bounds: tuple[str, str] = WEEK_BOUNDS,
     out_dir: str | None = None,
     show: bool = True,
+    normalized_path: str | None = None,
 ) -> DataFrame:
     """One contract's snapshots strictly between two dates, saved as semicolon CSV."""
-    rows = filter_date_range(filter_equals(normalized_snapshots(spark, data_dir), "contract_name", contract), *bounds)
+    source = normalized_source(spark, data_dir, normalized_path)
+    rows = filter_date_range(filter_equals(source, "contract_name", contract), *bounds)
     saved = save_result(rows, "contract_week", out_dir, csv=True)
     if show:
         report(saved, f"{contract} between {bounds[0]} and {bounds[1]}")
