@@ -18,32 +18,32 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Session key remembering the private folder of a local session that has no checkpoint folder.
+LOCAL_ROOT_CONF = "velocast.local.workRoot"
+
+
 def _is_local(spark: SparkSession) -> bool:
     master = spark.conf.get("spark.master", "") or ""
     return master.startswith("local")
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for job outputs and checkpoints.
-
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and
-    the session runs in local mode, a fresh temporary folder is created and
-    registered as the checkpoint directory; on a cluster an unset value is
-    an error, because a machine-local folder would not survive executor loss.
+    """Return the shared folder for job outputs and materialised intermediates.
+
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  When
+    it is unset and the session runs in local mode, a private temporary
+    folder is created once per session (remembered in a session setting of
+    this library; Spark's own setting cannot change at run time).  On a
+    cluster an unset value is an error, because a machine-local folder
+    would not survive executor loss.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
-    if not root:
-        if not _is_local(spark):
-            raise ValueError(
-                f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="velocast-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_ROOT_CONF, None)
+    if root:
+        return root
+    if not _is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
+    root = tempfile.mkdtemp(prefix="velocast-")
+    spark.conf.set(LOCAL_ROOT_CONF, root)
     return root
 
 
