@@ -8,15 +8,11 @@ that small saved table, and the job returns the saved table.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from velocast.config import fresh_dir
 from velocast.sources import files
 
-log = logging.getLogger("velocast")
-
 
 def _join(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
