@@ -84,6 +84,20 @@ def checked_pages(pages: DataFrame) -> DataFrame:
     return checked.withColumn("_passes", F.coalesce(ok, F.lit(False)))
 
 
+def latest_checked_pages(pages: DataFrame) -> DataFrame:
+    """Checked pages of each URL's latest fetch with status 200.
+
+    Pages are extracted where they are read and only their short day lists
+    are shuffled to pick the latest fetch per URL; moving whole pages
+    (tens of kilobytes each) through the shuffle would cost far more than
+    extracting the few pages that are fetched twice.
+    """
+    checked = checked_pages(pages.where(F.col("http_status") == 200)).drop("html")
+    carried = [c for c in checked.columns if c not in ("url", "fetched_at")]
+    best = checked.groupBy("url").agg(F.max(F.struct("fetched_at", *carried)).alias("_b"))
+    return best.select("url", F.col("_b.fetched_at").alias("fetched_at"), *[F.col(f"_b.{c}").alias(c) for c in carried])
+
+
 def calendar_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Dated daily rows of the pages that pass the day-count check (``keep``: extra page columns first)."""
     rows = positional_rows(checked.where("_passes"), [*keep, "station", "wmo", "_month"])
@@ -101,8 +115,7 @@ def calendar_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def daily_calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated daily calendar (not saved)."""
-    pages = latest_successful_fetch(read_calendar_pages(spark, data_dir))
-    return calendar_rows(checked_pages(pages))
+    return calendar_rows(latest_checked_pages(read_calendar_pages(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -122,9 +135,8 @@ def daily_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rows; they are written with their list lengths to a quarantine table.
     The calendar is saved as Parquet and as semicolon CSV.
     """
-    pages = latest_successful_fetch(read_calendar_pages(spark, data_dir))
     base = out_dir or fresh_dir(spark, "daily_calendar")
-    checked = save_result(checked_pages(pages).drop("html"), "pages", f"{base}/pages")
+    checked = save_result(latest_checked_pages(read_calendar_pages(spark, data_dir)), "pages", f"{base}/pages")
     rejected = checked.where(~F.col("_passes")).select(
         "url", "fetched_at", "days", "n_weather", "n_high", "n_low", "n_precip"
     )
@@ -134,8 +146,9 @@ def daily_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def calendar_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful fetches whose extracted day lists do not match the days of their month."""
-    pages = read_calendar_pages(spark, data_dir).where(F.col("http_status") == 200).dropDuplicates(["url", "fetched_at"])
-    checked = checked_pages(pages)
+    pages = read_calendar_pages(spark, data_dir).where(F.col("http_status") == 200)
+    # Extract first, then drop repeated fetches: only the short lists are shuffled.
+    checked = checked_pages(pages).drop("html").dropDuplicates(["url", "fetched_at"])
     return checked.where(~F.col("_passes")).select(
         "url", "fetched_at", "days", "n_weather", "n_high", "n_low", "n_precip"
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.operators.sequence import with_previous
-from velocast.plans.calendar import calendar_rows, checked_pages, latest_successful_fetch
+from velocast.plans.calendar import calendar_rows, latest_checked_pages
 from velocast.plans.stations import STATION_KEY, occupancy, typed_deduplicated
 from velocast.sources.tables import read_calendar_pages
 
@@ -31,8 +31,7 @@ HOLDOUT_FROM = "2016-10-15"
 
 def city_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city (the contract name) and date: the calendar's high temperature and precipitation."""
-    pages = latest_successful_fetch(read_calendar_pages(spark, data_dir))
-    rows = calendar_rows(checked_pages(pages), keep=("url",))
+    rows = calendar_rows(latest_checked_pages(read_calendar_pages(spark, data_dir)), keep=("url",))
     city = F.try_url_decode(F.regexp_extract(F.col("url"), r"[?&]req_city=([^&#]*)", 1))
     per_city = rows.select(city.alias("contract_name"), "date", "tempMax", "precipitation").where(
         F.col("contract_name") != ""
