@@ -2,8 +2,9 @@
 
 All work on deduplicated, typed snapshots in timestamp order per station
 ``(contract_name, number)``, ordered by ``(timestamp, _id)`` so that the
-order is total.  Previous-row values and run numbers come from the
-skew-safe chunked operators in :mod:`velocast.operators.sequence`.
+order is total.  Previous-row values and the next row of another kind
+come from the skew-safe chunked operators in
+:mod:`velocast.operators.sequence`.
 """
 
 from __future__ import annotations
