@@ -21,6 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velocast.config import cut_lineage
 from velocast.operators.sequence import with_previous
 from velocast.plans.calendar import calendar_rows, latest_checked_pages
 from velocast.plans.stations import STATION_KEY, occupancy, typed_deduplicated
@@ -96,13 +97,14 @@ def closure_risk_model(spark: SparkSession, data_dir: str, holdout_from: str = H
     intercept, training and held-out row counts, held-out base rate and
     area under the ROC curve repeated on every row.
     """
-    examples = closure_examples(spark, data_dir)
+    # Fitting, counting and scoring all read the examples: build them once.
+    examples = cut_lineage(closure_examples(spark, data_dir))
     cut = F.lit(dt.date.fromisoformat(holdout_from))
     train, test = examples.where(F.col("date") < cut), examples.where(F.col("date") >= cut)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLOSURE_FEATURES, outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.001, standardization=True),
+            LogisticRegression(maxIter=100, regParam=0.001, tol=1e-4, standardization=True),
         ]
     )
     model = pipeline.fit(train)
@@ -162,7 +164,7 @@ def occupancy_forecast(
     error of the model and of the persistence forecast (no change) are
     reported with every forecast row.
     """
-    pairs = bike_pairs(spark, data_dir)
+    pairs = cut_lineage(bike_pairs(spark, data_dir))
     cut = F.lit(dt.date.fromisoformat(holdout_from))
     profile = (
         pairs.where(F.col("date") < cut)
@@ -170,7 +172,7 @@ def occupancy_forecast(
         .agg(F.avg("bikes").alias("profile"))
     )
     weather = city_daily_weather(spark, data_dir)
-    examples = _forecast_features(pairs, profile, weather)
+    examples = cut_lineage(_forecast_features(pairs, profile, weather))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features"),
