@@ -199,3 +199,20 @@ def test_chunking_ignores_session_zone(spark):
         assert got == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_join_small_falls_back_beyond_its_bound(spark):
+    from velocast.operators.joins import join_small
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(0, 100, 10).withColumnRenamed("id", "k")
+    broadcast = join_small(big, small, on=["k"], max_rows=1000)
+    shuffled = join_small(big, small, on=["k"], max_rows=3)
+    assert sorted(r.k for r in broadcast.collect()) == sorted(r.k for r in shuffled.collect()) == list(range(0, 100, 10))
+
+
+def test_sample_fraction_must_be_a_probability(spark):
+    from velocast.operators.sampling import hash_sample
+
+    with pytest.raises(ValueError):
+        hash_sample(spark.range(3), ["id"], 1.5, seed=1)
