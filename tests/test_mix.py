@@ -71,3 +71,23 @@ def test_least_squares_recovers_a_known_plane(spark):
     assert n == 20 and np.allclose(beta, [1, 2, -3]) and abs(r2 - 1) < 1e-12
     flat = spark.createDataFrame([(1.0, 1.0, 2.0)] * 5, "a double, b double, y double")
     assert M.least_squares(flat, "y", ["a", "b"])[0] is None
+
+
+def test_contract_weather_daily_matches_pandas(spark, sf_dir):
+    from urllib.parse import unquote_plus
+
+    from velocast.plans.stations import occupancy, typed_deduplicated
+
+    typed = typed_deduplicated(spark, sf_dir, ["status", "available_bikes", "bike_stands"])
+    rows = _pdf(typed.select("contract_name", "date", occupancy(typed).alias("occ")).where("contract_name IS NOT NULL AND date IS NOT NULL"))
+    bikes = rows.groupby(["contract_name", "date"]).agg(snapshots=("occ", "size"), mean_occupancy=("occ", "mean")).reset_index()
+    cal = _pdf(C.calendar_rows(C.latest_checked_pages(spark.read.parquet(f"{sf_dir}/calendar_pages.parquet")), keep=("url",)))
+    cal["city"] = cal.url.str.extract(r"[?&]req_city=([^&#]*)", expand=False).map(lambda v: unquote_plus(v) if isinstance(v, str) else v)
+    want = bikes.merge(cal, left_on=["contract_name", "date"], right_on=["city", "date"])
+    got = _pdf(M.contract_weather_daily(spark, sf_dir))
+    assert len(got) == len(want)
+    key = ["contract_name", "station", "date"]
+    g = got.sort_values(key).reset_index(drop=True)
+    w = want.sort_values(key).reset_index(drop=True)
+    assert list(g.snapshots) == list(w.snapshots)
+    assert np.allclose(g.mean_occupancy.fillna(-1), w.mean_occupancy.fillna(-1))

@@ -173,6 +173,15 @@ def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("station", "weather", "days", (F.col("days") / F.col("_total")).alias("share"))
 
 
+def city_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily calendar keyed by the city each page was fetched for (``req_city`` in its URL)."""
+    rows = calendar_rows(latest_checked_pages(read_calendar_pages(spark, data_dir)), keep=("url",))
+    city = F.try_url_decode(F.regexp_extract(F.col("url"), r"[?&]req_city=([^&#]*)", 1))
+    return rows.select(
+        city.alias("city"), "station", "date", "weather", "tempMax", "tempMin", "precipitation"
+    ).where(F.col("city") != "")
+
+
 def read_daily_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved daily-calendar CSV back with its types (dates, and numbers with non-numbers as null)."""
     from velocast.functions.numbers import to_double

@@ -110,6 +110,31 @@ def rain_vs_dry_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contract_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contract's daily occupancy joined to the calendar weather of its own city.
+
+    A calendar page names the city it was fetched for; contracts are named
+    after their city.  One row per contract, date and airport calendar of
+    that city (inner join: days without weather, or contracts without a
+    calendar, are left out).
+    """
+    from velocast.plans.calendar import city_calendar
+
+    typed = typed_deduplicated(spark, data_dir, ["status", "available_bikes", "bike_stands"])
+    rows = typed.where(F.col("contract_name").isNotNull() & F.col("date").isNotNull())
+    bikes = rows.groupBy("contract_name", "date").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.avg(occupancy(rows)).alias("mean_occupancy")
+    )
+    weather = city_calendar(spark, data_dir)
+    joined = bikes.join(
+        weather, on=[bikes["contract_name"] == weather["city"], bikes["date"] == weather["date"]], how="inner"
+    )
+    return joined.select(
+        "contract_name", weather["station"], bikes["date"], "snapshots", "mean_occupancy",
+        "weather", "tempMax", "tempMin", "precipitation",
+    )
+
+
 REGRESSION_SCHEMA = StructType(
     [
         StructField("intercept", DoubleType()),
