@@ -25,13 +25,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, p, np.uint64)])) for p in (_ODD, inverse))
 
 
-@lru_cache(maxsize=2)
-def _byte_values(fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=4)
+def _byte_values(fold_case: bool, letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
     values = mix(np.arange(256, dtype=np.uint64))
     if fold_case:
         values[65:91] = values[97:123]
     separates = np.zeros(256, bool)
     separates[[32, *range(9, 14)]] = True
+    if letters_only:
+        separates[[i for i in range(128) if not chr(i).isalnum()]] = True
     return values, separates
 
 
@@ -52,9 +54,11 @@ class Words:
         return mix(out, size), owner[:n] == owner[size - 1 : size - 1 + n]
 
 
-def hash_words(texts: pa.StringArray, fold_case: bool = False) -> Words:
+def hash_words(texts: pa.StringArray, fold_case: bool = False, letters_only: bool = False) -> Words:
     """Words are runs of bytes other than space, tab and line ends (9-13); ``fold_case`` lower-cases A-Z.
 
+    With ``letters_only``, every ASCII sign that is no letter or digit separates words too.
+
     ``texts`` must have no nulls.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
@@ -62,7 +66,7 @@ def hash_words(texts: pa.StringArray, fold_case: bool = False) -> Words:
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets -= offsets[0]
-    values, separates = _byte_values(fold_case)
+    values, separates = _byte_values(fold_case, letters_only)
     inside = ~separates[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
