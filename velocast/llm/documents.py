@@ -20,12 +20,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def id_and_text(documents: DataFrame) -> DataFrame:
+def id_columns() -> list[Column]:
     """``doc_id`` with nulls replaced by :data:`NULL_ID`, and ``text`` with nulls as empty texts."""
-    return documents.select(
+    return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"),
         F.coalesce("text", F.lit("")).alias("text"),
-    )
+    ]
+
+
+def id_and_text(documents: DataFrame) -> DataFrame:
+    """Only the columns of :func:`id_columns`."""
+    return documents.select(*id_columns())
 
 
 def real_id(column: str = "doc_id") -> Column:

@@ -211,6 +211,18 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     )
 
 
+def one_of_each_group(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, with one row left of each group of near-duplicates.
+
+    Rows are told apart by id and text, so rows without an id are judged by
+    their texts.  Documents without words all stay, but for repeated rows.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(documents.select(row.alias("doc_id"), "text"), likeness)
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_chosen")).distinct()
+    return documents.withColumn("_row", row).join(chosen, F.col("_row") == F.col("_chosen")).dropDuplicates(["_row"]).select(documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the corpus: four-word shingles, similarity of 0.85 or more."""
     return near_duplicate_groups(read_documents(spark, data_dir), Likeness(words=4, percent=85))

@@ -16,14 +16,14 @@ costs no more than others.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.documents import id_and_text, read_documents, real_id, small_slices
+from velocast.llm.documents import id_columns, read_documents, real_id, small_slices
 from velocast.llm.word_hashes import hash_words
 
 SLICE = 2 << 20
@@ -105,14 +105,19 @@ def _without_windows(documents: DataFrame, size: int) -> DataFrame:
                     words = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered]
                 removed.append(counts[-1] - len(words))
                 texts.append(" ".join(words))
-            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
+            columns = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["doc_id", "others"]).columns, *columns], ["doc_id", "others", "n_words", "n_removed", "kept"]
+            )
+
+    others = documents.schema["others"].dataType.simpleString()
+    return documents.mapInArrow(cut, f"doc_id long, others {others}, n_words long, n_removed long, kept string")
 
-    return documents.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
+def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, others, n_words, n_removed, kept`` for every row of ``documents``.
 
-def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept`` for every row of ``documents``.
+    ``others`` is a struct of the columns named so, passed through unchanged.
 
     ``kept`` holds the remaining words joined by single spaces.  Windows have
     ``size`` words and are judged on the texts as given.  A null text has no
@@ -122,7 +127,9 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20) -> DataFrame:
     if size <= ANCHOR_WORDS:
         raise ValueError(f"a window needs more than {ANCHOR_WORDS} words")
     key = ["doc_id", "version"]
-    source = id_and_text(documents).withColumn("version", F.xxhash64("text"))
+    source = documents.select(
+        *id_columns(), F.struct(*[F.col(c) for c in others] or [F.lit(None).cast("int").alias("none")]).alias("others")
+    ).withColumn("version", F.xxhash64("text"))
     anchors = _anchors(source, size)
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     marked = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))

@@ -170,6 +170,18 @@ def score_documents(documents: DataFrame, model: SubwordModel) -> DataFrame:
     return id_and_text(documents).mapInArrow(score, "doc_id long, score double").withColumn("doc_id", real_id())
 
 
+def without_toxic(documents: DataFrame, model: SubwordModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, whose text scores below ``threshold``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = WordValues(model.word)
+        for batch in batches:
+            clean = [model.score(values.of(letter_words(t.as_py() or ""))) < threshold for t in batch.column("text")]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(column: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
     """Whether a row is kept for evaluation; a row without an id is."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % parts == part, F.lit(True))
