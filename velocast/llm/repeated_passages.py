@@ -27,7 +27,9 @@ from velocast.llm.documents import id_columns, read_documents, real_id, small_sl
 from velocast.llm.word_hashes import hash_words
 
 SLICE = 2 << 20
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 8
+#: Among the starts of a text's repeated windows: all of them.
+WHOLE_TEXT = -1
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -99,9 +101,12 @@ def _without_windows(documents: DataFrame, size: int) -> DataFrame:
                 words = _WORD.findall(text.as_py())
                 counts.append(len(words))
                 if starts.is_valid:
+                    begins = starts.values.to_numpy()
+                    if WHOLE_TEXT in begins:
+                        begins = np.arange(len(words) - size + 1)
                     change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, starts.values.to_numpy(), 1)
-                    np.add.at(change, starts.values.to_numpy() + size, -1)
+                    np.add.at(change, begins, 1)
+                    np.add.at(change, begins + size, -1)
                     words = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered]
                 removed.append(counts[-1] - len(words))
                 texts.append(" ".join(words))
@@ -130,14 +135,20 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Seque
     source = documents.select(
         *id_columns(), F.struct(*[F.col(c) for c in others] or [F.lit(None).cast("int").alias("none")]).alias("others")
     ).withColumn("version", F.xxhash64("text"))
-    anchors = _anchors(source, size)
+    texts = source.select(*key)
+    firsts = texts.groupBy("version").agg(F.min("doc_id").alias("first"))
+    copies = texts.join(firsts, "version").where("doc_id > first").select(*key).distinct()
+    # A copy of a whole earlier text goes as a whole, and no window is ever first in it.
+    originals = source.join(copies, key, "left_anti")
+    anchors = _anchors(originals, size)
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     marked = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
     windows = _candidates(source.join(marked, key), size)
     place = F.struct("doc_id", "start")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = windows.join(first.where(F.col("first") < F.col("last")), "window").where(place > F.col("first"))
-    starts = later.groupBy(*key).agg(F.collect_set("start").alias("starts"))
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first.drop("n"), "window").where(place > F.col("first")).select(*key, "start")
+    whole = copies.withColumn("start", F.lit(WHOLE_TEXT))
+    starts = later.unionByName(whole).groupBy(*key).agg(F.collect_set("start").alias("starts"))
     return _without_windows(source.join(starts, key, "left"), size).withColumn("doc_id", real_id())
 
 
