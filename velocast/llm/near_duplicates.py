@@ -192,20 +192,23 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     classes = cut_lineage(
         described.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"))
     )
-    by_key = Window.partitionBy("key")
     members = cut_lineage(
         classes.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
-        .withColumn("rank", F.row_number().over(by_key.orderBy("doc_id")))
-        .withColumn("size", F.count("*").over(by_key))
-        .where("size > 1").drop("size")
+        .withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1")
+    )
+    # The text that others were copied from shares the most segments; compared first, it links them all at once.
+    shared = members.groupBy("doc_id").agg(F.sum("size").alias("shared"))
+    by_shared = Window.partitionBy("key").orderBy(F.desc("shared"), "doc_id")
+    members = cut_lineage(
+        members.join(shared, "doc_id").select("doc_id", "key", F.row_number().over(by_shared).alias("rank"))
     )
     texts = cut_lineage(source.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
     links = _links(members, texts, likeness)
     same = described.where("n_shingles > 0").join(classes.select("set_hash", "first"), "set_hash").select(
         F.col("doc_id").alias("src"), F.col("first").alias("dst")
     )
-    shared = same.where(F.col("src") != F.col("dst")).unionByName(links)
-    labels = connected_components(described.select(F.col("doc_id").alias("id")).distinct(), shared)
+    edges = same.where(F.col("src") != F.col("dst")).unionByName(links)
+    labels = connected_components(described.select(F.col("doc_id").alias("id")).distinct(), edges)
     return described.join(labels.withColumnRenamed("id", "doc_id"), "doc_id").select(
         real_id(), "n_shingles", real_id("label").alias("component_id")
     )
