@@ -9,6 +9,7 @@ vector from the n-grams that they share with known ones.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,7 +50,7 @@ def subwords(word: str, buckets: int, shortest: int = 3, longest: int = 6) -> np
     """Buckets of the word and of its character n-grams, with marks for its two ends."""
     marked = f"<{word[:64]}>"
     grams = {marked[i : i + n] for n in range(shortest, longest + 1) for i in range(len(marked) - n + 1)} | {marked}
-    return np.fromiter((zlib.crc32(g.encode()) % buckets for g in grams), np.int64, len(grams))
+    return np.fromiter((zlib.crc32(g.encode()) % buckets for g in grams), np.int32, len(grams))
 
 
 def _sums(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -65,18 +66,18 @@ class _Batch:
         place = {w: i for i, w in enumerate(words)}
         self.labels = labels
         self.sizes = np.array([len(t) for t in texts])
-        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
-        self.word = np.array([place[w] for t in texts for w in t], np.int64)
+        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), self.sizes)
+        self.word = np.array([place[w] for t in texts for w in t], np.int32)
         grams = [subwords_of[w] for w in words]
         self.word_sizes = np.array([max(1, len(g)) for g in grams])
-        self.gram_word = np.repeat(np.arange(len(words)), [len(g) for g in grams])
-        self.gram = np.concatenate(grams) if grams else np.zeros(0, np.int64)
+        self.gram_word = np.repeat(np.arange(len(words), dtype=np.int32), [len(g) for g in grams])
+        self.gram = np.concatenate(grams).astype(np.int32)
 
 
 def train(
     texts: list[str],
     labels: list[int],
-    buckets: int = 1 << 18,
+    buckets: int = 1 << 17,
     width: int = 4,
     epochs: int = 20,
     batch: int = 256,
@@ -93,8 +94,10 @@ def train(
     keeps steps small for n-grams that hardly change the loss.  Without any
     text the model scores everything at even odds.
     """
-    words = [letter_words(t) for t in texts]
+    words = [[sys.intern(w) for w in letter_words(t)] for t in texts]
     used = [i for i, w in enumerate(words) if w]
+    if not used:
+        return SubwordModel(np.zeros(buckets, np.float32), np.zeros(buckets, bool), 0.0)
     every = {w: subwords(w, buckets) for w in {w for t in words for w in t}}
     target = np.array(labels)
     seen = np.zeros((2, buckets), np.int64)
@@ -141,7 +144,7 @@ def train(
     return SubwordModel(logits.astype(np.float32), known, float(bias[1] - bias[0]))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_chars: int = 8000) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 6000) -> DataFrame:
     """At most about ``max_rows`` labelled texts of up to ``max_chars`` characters: ``text, toxic``.
 
     This bounds what the trainer holds in memory.  Rows are taken by a hash
