@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from velocast.plans import geography as G
 from velocast.plans import geography_sql as Q

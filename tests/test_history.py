@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from velocast.plans import history as H
 from velocast.plans import history_sql as Q

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from velocast.plans import merges as M
 from velocast.plans.snapshots_sql import DISTINCT_NORMALIZED_RECORDS_SQL as MERGED_SQL

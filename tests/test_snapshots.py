@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from velocast.plans import snapshots as S
 from velocast.plans import snapshots_sql as Q

@@ -3,7 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from comparing import assert_same_rows, duck_rows
 
 from velocast.plans import stations as S
 from velocast.plans import stations_sql as Q

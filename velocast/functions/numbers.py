@@ -11,9 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A plain decimal number; Spark's own cast also takes words such as ``NaN`` and endings such as ``5d``.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def to_double(text: Column) -> Column:
     """Text as double, null when it is not a number."""
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def kelvin_to_celsius(kelvin_text: Column) -> Column:

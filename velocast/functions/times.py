@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 # yyyy-M-d H:m:s with an optional fraction of 1 to 6 digits; month, day,
 # hour, minute and second may be unpadded.  Nothing else is accepted.
-WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?$"
+WALLCLOCK_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?\z"
 
 # yyyy-M-d, the date format of the saved daily calendar.
-ISO_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 # yyyyMMddHHmmss, the time format of weather-observation files.
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
+COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z"
 
 
 def parse_wallclock(text: Column) -> Column:

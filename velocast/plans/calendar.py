@@ -113,9 +113,15 @@ def calendar_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def daily_calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated daily calendar (not saved)."""
-    return calendar_rows(latest_checked_pages(read_calendar_pages(spark, data_dir)))
+def daily_calendar_table(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
+    """The dated daily calendar (not saved).
+
+    With a weather ``station``, pages whose URL does not name it are skipped before they are parsed.
+    """
+    pages = read_calendar_pages(spark, data_dir)
+    if station is not None:
+        pages = pages.where(F.col("url").contains(f"reqdb.wmo={station}"))
+    return calendar_rows(latest_checked_pages(pages))
 
 
 # ---------------------------------------------------------------------------

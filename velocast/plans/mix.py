@@ -35,7 +35,7 @@ def station_daily_means(spark: SparkSession, data_dir: str, station: str = HOME_
 
 def weather_mix_table(spark: SparkSession, data_dir: str, station: str = HOME_STATION) -> DataFrame:
     means = station_daily_means(spark, data_dir, station)
-    calendar = daily_calendar_table(spark, data_dir).where(F.col("wmo") == F.lit(station))
+    calendar = daily_calendar_table(spark, data_dir, station).where(F.col("wmo") == F.lit(station))
     return means.join(calendar, on="date", how="inner").select(*MIX_COLUMNS)
 
 

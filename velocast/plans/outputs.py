@@ -23,7 +23,7 @@ def save_result(
     name: str,
     out_dir: str | None = None,
     csv: bool = False,
-    csv_single_file: bool = True,
+    csv_single_file: bool = False,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Write ``df`` to ``<out_dir>/<name>`` (Parquet), optionally a CSV copy, and return it re-read.

@@ -174,10 +174,10 @@ def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         "_obs", F.when(F.col("temperature").isNotNull(), F.struct(F.col("timestamp").alias("t"), F.col("temperature").alias("v")))
     )
     both = with_nearest_valid(points, ["numer_sta"], "timestamp", "_obs", before="_before", after="_after")
-    t0 = F.unix_micros(F.col("_before.t").cast("timestamp"))
-    t1 = F.unix_micros(F.col("_after.t").cast("timestamp"))
-    t = F.unix_micros(F.col("timestamp").cast("timestamp"))
-    interpolated = F.col("_before.v") + (F.col("_after.v") - F.col("_before.v")) * ((t - t0) / (t1 - t0))
+    # Differences of wall-clock times: the session's zone and its clock changes do not matter.
+    passed = F.timestamp_diff("MICROSECOND", F.col("_before.t"), F.col("timestamp"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("_before.t"), F.col("_after.t"))
+    interpolated = F.col("_before.v") + (F.col("_after.v") - F.col("_before.v")) * (passed / gap)
     filled = F.col("temperature").isNull() & F.col("_before").isNotNull() & F.col("_after").isNotNull()
     return both.select(
         "numer_sta",
