@@ -109,6 +109,27 @@ def test_near_duplicates_equal_all_pairs(documents, empty, rows):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_a_group_of_drifting_copies_is_joined_as_all_pairs_would(spark):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(250):
+        own = list(base)
+        for _ in range(rng.randint(1, 12)):
+            own[rng.randrange(len(own))] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    sets = [{tuple(t.split(" ")[i : i + 4]) for i in range(147)} for t in texts]
+    component = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(documents, near_duplicates.Likeness(4, 85)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == dict(enumerate(component))
+    assert 1 < len(set(component)) < len(texts)
+
+
 def test_linked_sets_share_a_segment():
     rng = np.random.default_rng(1)
     likeness = near_duplicates.Likeness(5, 80)

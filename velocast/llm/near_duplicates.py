@@ -16,7 +16,9 @@ candidate is verified on the texts.
 Documents with equal sets are joined through the least id among them.
 Within a segment's group, not all pairs are tried: its first members are
 compared with the others, and then only members that are not yet in one
-component go on, with more and more members compared at a time.
+component go on, with more and more members compared at a time.  From then
+on a pair needs parity bits that agree well enough before its texts are
+read: the bits of two sets never differ in more places than the sets do.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.config import cut_lineage
@@ -37,6 +39,7 @@ from velocast.operators.components import connected_components
 
 SLICE = 2 << 20
 _BAND = 1.5
+_PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -113,8 +116,24 @@ def _band_keys(shingles: np.ndarray, band: int, apart: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """512 bits in 64-bit words: whether an odd number of the set's shingles falls on each."""
+    place = (mix(shingles, 4) % np.uint64(64 * _PARITY_WORDS)).astype(np.int64)
+    odd = np.bincount(place, minlength=64 * _PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(likeness: Likeness) -> Column:
+    """Whether a pair can link by its sizes and parity bits; true for every pair that does."""
+    apart = F.lit(0)
+    for i in range(_PARITY_WORDS):
+        apart += F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("hub_parity")[i]))
+    sizes = F.col("n_shingles") + F.col("hub_n_shingles")
+    return apart * (100 + likeness.percent) <= sizes * (100 - likeness.percent)
+
+
 def _described(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, keys`` for every document."""
+    """``doc_id, n_shingles, set_hash, keys, parity`` for every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, SLICE):
@@ -124,10 +143,12 @@ def _described(documents: DataFrame, likeness: Likeness) -> DataFrame:
                 pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
                 pa.array([segment_keys(x, likeness).view(np.int64) for x in sets], pa.list_(pa.int64())),
+                pa.array([parity_bits(x) for x in sets], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "keys", "parity"])
 
-    return documents.mapInArrow(describe, "doc_id long, n_shingles long, set_hash binary, keys array<long>")
+    schema = "doc_id long, n_shingles long, set_hash binary, keys array<long>, parity array<long>"
+    return documents.mapInArrow(describe, schema)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -147,10 +168,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     return joined.mapInArrow(check, "src long, dst long")
 
 
-def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough true links between members of common groups to connect every component.
 
-    ``members`` has ``key, doc_id, rank``.  Each round compares some more of
+    ``members`` has ``key, doc_id, rank``; ``classes`` has the sizes and
+    parity bits, which are looked up only for groups still open.  Each round compares some more of
     the lowest-ranked members of each group with those after them that are
     not yet in the same component.  It ends when nothing is left to compare.
     """
@@ -159,11 +181,13 @@ def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     open_groups = members.withColumn("label", F.col("doc_id"))
     while True:
         hubs = open_groups.where((F.col("rank") > done) & (F.col("rank") <= done + width))
+        hubs = hubs.select("key", *[F.col(c).alias(f"hub_{c}") for c in hubs.columns if c != "key"])
+        worth_reading = (F.col("rank") > F.col("hub_rank")) & (F.col("label") != F.col("hub_label"))
+        if done:
+            worth_reading &= _may_link(likeness)
         pairs = (
-            hubs.select("key", F.col("doc_id").alias("src"), F.col("label").alias("own"), F.col("rank").alias("at"))
-            .join(open_groups, "key")
-            .where((F.col("rank") > F.col("at")) & (F.col("label") != F.col("own")))
-            .select("src", F.col("doc_id").alias("dst"))
+            hubs.join(open_groups, "key").where(worth_reading)
+            .select(F.col("hub_doc_id").alias("src"), F.col("doc_id").alias("dst"))
             .distinct()
         )
         found = cut_lineage(_verified(pairs, texts, likeness))
@@ -174,7 +198,9 @@ def _links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
         mixed = labelled.groupBy("key").agg(
             F.min("label").alias("low"), F.max("label").alias("high"), F.max("rank").alias("size")
         ).where((F.col("low") != F.col("high")) & (F.col("size") > done + 1)).select("key")
-        open_groups = cut_lineage(labelled.join(mixed, "key").select("key", "doc_id", "rank", "label"))
+        open_groups = cut_lineage(
+            labelled.join(mixed, "key").join(classes, "doc_id").select("key", "doc_id", "rank", "label", "n_shingles", "parity")
+        )
         if open_groups.isEmpty():
             return links
 
@@ -190,7 +216,9 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     source = id_and_text(documents)
     described = cut_lineage(_described(source, likeness))
     classes = cut_lineage(
-        described.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"))
+        described.where("n_shingles > 0").groupBy("set_hash").agg(
+            F.min("doc_id").alias("first"), *[F.any_value(c).alias(c) for c in ("keys", "n_shingles", "parity")]
+        )
     )
     members = cut_lineage(
         classes.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
@@ -203,7 +231,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
         members.join(shared, "doc_id").select("doc_id", "key", F.row_number().over(by_shared).alias("rank"))
     )
     texts = cut_lineage(source.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
-    links = _links(members, texts, likeness)
+    links = _links(members, classes.withColumnRenamed("first", "doc_id"), texts, likeness)
     same = described.where("n_shingles > 0").join(classes.select("set_hash", "first"), "set_hash").select(
         F.col("doc_id").alias("src"), F.col("first").alias("dst")
     )
