@@ -215,8 +215,8 @@ def stream_station_status_changes(
 ) -> DataFrame:
     """Each station's status changes in collection-time order, corrected when late rows arrive.
 
-    Every micro-batch stores its new snapshots (repeats of a stored
-    snapshot are dropped; the first arrival has the smallest id).  For each
+    Every micro-batch stores its new snapshots.  Of repeats of a snapshot the
+    one with the smallest id counts, whichever delivery brought it.  For each
     station it touched, the changes from its earliest new row on are
     recomputed from the stored rows, starting at the row just before; those
     replace the changes emitted earlier for that span, and emitted changes
@@ -235,15 +235,17 @@ def stream_station_status_changes(
         if epoch in ledger.committed_batches(spark, changes_table):
             return
         typed = normalize(
-            first_by_order(batch, SNAPSHOT_KEY, "_id", ["_id", *SNAPSHOT_KEY, "status"]), keep_id=True
-        ).where(F.col("contract_name").isNotNull() & F.col("timestamp").isNotNull() & F.col("status").isNotNull())
-        fresh = typed.select("_id", "contract_name", "number", "timestamp", "status")
+            first_by_order(batch, SNAPSHOT_KEY, "_id", ["_id", *SNAPSHOT_KEY, "status"]), keep_id=True, keep=["collect_time"]
+        ).where(F.col("contract_name").isNotNull() & F.col("timestamp").isNotNull())
+        fresh = typed.select("_id", *SNAPSHOT_KEY, "timestamp", "status")
         stored = ledger.read_committed(spark, rows_table)
         if stored is not None:
-            earlier = stored.where(F.col(ledger.BATCH) < epoch)
-            fresh = fresh.join(earlier, on=["contract_name", "number", "timestamp", "status"], how="left_anti")
+            earlier = stored.where(F.col(ledger.BATCH) < epoch).select(F.col("_id").alias("_stored_id"), *SNAPSHOT_KEY).alias("e")
+            same = [F.col(f"f.{c}") == F.col(f"e.{c}") for c in SNAPSHOT_KEY]
+            fresh = fresh.alias("f").join(earlier, on=[*same, F.col("_stored_id") <= F.col("_id")], how="left_anti")
         ledger.write_batch(fresh, rows_table, epoch)
-        everything = ledger.read_committed(spark, rows_table).where(F.col(ledger.BATCH) <= epoch).drop(ledger.BATCH)
+        kept = ledger.read_committed(spark, rows_table).where(F.col(ledger.BATCH) <= epoch).drop(ledger.BATCH)
+        everything = first_by_order(kept, SNAPSHOT_KEY, "_id").where(F.col("status").isNotNull())
         new_rows = ledger.read_committed(spark, rows_table).where(F.col(ledger.BATCH) == epoch)
         first_new = new_rows.groupBy("contract_name", "number").agg(F.min("timestamp").alias("_from"))
         with_from = everything.join(first_new, on=["contract_name", "number"])
