@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velocast.functions.numbers import is_missing, kelvin_to_celsius, percent_to_fraction, to_double
 from velocast.functions.times import parse_compact
-from velocast.operators.sequence import with_nearest_valid
+from velocast.operators.sequence import time_chunk, with_nearest_valid
 from velocast.plans.outputs import new_table_path, save_result
 from velocast.sources import files, ledger
 from velocast.sources.observations import parse_observation_lines
@@ -170,10 +170,14 @@ def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and time: temperature as observed, else linearly interpolated between neighbours."""
     typed = typed_observations(read_observation_files(spark, data_dir)).where(F.col("timestamp").isNotNull())
     points = typed.groupBy("numer_sta", "timestamp").agg(F.avg("temperature").alias("temperature"))
-    points = points.where(F.col("numer_sta").isNotNull()).withColumn(
-        "_obs", F.when(F.col("temperature").isNotNull(), F.struct(F.col("timestamp").alias("t"), F.col("temperature").alias("v")))
+    observed = F.struct(F.col("timestamp").alias("t"), F.col("temperature").alias("v"))
+    # Lines without a station form a series of their own; a struct around the null makes it a key that joins.
+    points = points.withColumns({
+        "_station": F.struct("numer_sta"), "_obs": F.when(F.col("temperature").isNotNull(), observed)
+    })
+    both = with_nearest_valid(
+        points, ["_station"], "timestamp", "_obs", before="_before", after="_after", chunk=time_chunk("timestamp", "MONTH")
     )
-    both = with_nearest_valid(points, ["numer_sta"], "timestamp", "_obs", before="_before", after="_after")
     # Differences of wall-clock times: the session's zone and its clock changes do not matter.
     passed = F.timestamp_diff("MICROSECOND", F.col("_before.t"), F.col("timestamp"))
     gap = F.timestamp_diff("MICROSECOND", F.col("_before.t"), F.col("_after.t"))

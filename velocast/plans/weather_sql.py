@@ -87,7 +87,7 @@ FROM long GROUP BY numer_sta, measure
 
 OBSERVATION_GAP_FILL_SQL = "WITH " + TYPED_CTE + """,
 pts AS (SELECT numer_sta, ts, avg(temperature) AS temperature FROM typed
-        WHERE ts IS NOT NULL AND numer_sta IS NOT NULL GROUP BY numer_sta, ts),
+        WHERE ts IS NOT NULL GROUP BY numer_sta, ts),
 nb AS (
   SELECT *,
     last_value(CASE WHEN temperature IS NOT NULL THEN {'t': ts, 'v': temperature} END IGNORE NULLS)
