@@ -58,6 +58,26 @@ def _sums(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(at, rows[:, j], size) for j in range(rows.shape[1])], 1)
 
 
+def _adam_step(
+    weights: np.ndarray, slope: np.ndarray, first: np.ndarray, second: np.ndarray, scratch: np.ndarray,
+    rate: float, second_scale: float, damping: float,
+) -> None:
+    """Update weights and both moments in place; ``scratch`` saves allocating large arrays at every step."""
+    np.subtract(slope, first, out=scratch)
+    scratch *= 0.1
+    first += scratch
+    np.multiply(slope, slope, out=scratch)
+    scratch -= second
+    scratch *= 0.01
+    second += scratch
+    np.divide(second, second_scale, out=scratch)
+    np.sqrt(scratch, out=scratch)
+    scratch += damping
+    np.divide(first, scratch, out=scratch)
+    scratch *= rate
+    weights -= scratch
+
+
 class _Batch:
     """Documents of one training step as index arrays: text -> distinct words -> subwords."""
 
@@ -120,7 +140,7 @@ def train(
     softmax[0] = -1, 1
     bias = np.array([0, np.log(rate_toxic / (1 - rate_toxic))])
     parts = [grams, softmax, bias]
-    first, second = ([np.zeros_like(p) for p in parts] for _ in range(2))
+    first, second, scratch = ([np.zeros_like(p) for p in parts] for _ in range(3))
     step = 0
     for epoch in range(epochs):
         rate = 0.3 * (1 - epoch / epochs)
@@ -136,10 +156,8 @@ def train(
             to_doc = error @ softmax.T / b.sizes[:, None]
             to_word = _sums(b.word, to_doc[b.doc], len(b.word_sizes)) / b.word_sizes[:, None]
             slopes = [_sums(b.gram, to_word[b.gram_word], buckets), hidden.T @ error, error.sum(0)]
-            for p, g, m, v in zip(parts, slopes, first, second):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + damping)
+            for p, g, m, v, t in zip(parts, slopes, first, second, scratch):
+                _adam_step(p, g, m, v, t, rate / (1 - 0.9**step), 1 - 0.99**step, damping)
     logits = grams @ (softmax[:, 1] - softmax[:, 0])
     return SubwordModel(logits.astype(np.float32), known, float(bias[1] - bias[0]))
 
