@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,9 +221,9 @@ def test_toxicity_recognises_new_endings():
     word = lambda: "".join(rng.choices(["an", "er", "th", "on", "re"], k=3))
     texts = [" ".join([word() for _ in range(40)] + ([f"vequ{word()}"] if i % 4 == 0 else [])) for i in range(800)]
     model = toxicity.train(texts, [int(i % 4 == 0) for i in range(800)], epochs=5)
-    values = toxicity.WordValues(model.word)
-    scores = [model.score(values.of(f"{text} vequxyz".split() if bad else text.split())) for text in texts[1:200:4] for bad in (0, 1)]
-    assert np.mean(np.array(scores[1::2]) > np.array(scores[::2])) > 0.95
+    scores = toxicity.Scorer(model).of(pa.array([text + bad for text in texts[1:200:4] for bad in ("", " vequxyz")]))
+    assert np.mean(scores[1::2] > scores[::2]) > 0.95
+    assert len(set(toxicity.Scorer(model).of(pa.array([None, "", "12 !"])))) == 1
 
 
 def test_languages_of_held_out_documents(spark):

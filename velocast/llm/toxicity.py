@@ -9,18 +9,18 @@ vector from the n-grams that they share with known ones.
 
 from __future__ import annotations
 
-import sys
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.documents import id_and_text, read_documents, real_id
-from velocast.llm.words import WordValues, letter_words
+from velocast.llm.documents import id_and_text, read_documents, real_id, small_slices
+from velocast.llm.word_hashes import Words, mix
+from velocast.llm.words import letter_words
 from velocast.sources.tables import read_table
 
 
@@ -36,26 +36,68 @@ class SubwordModel:
     known: np.ndarray
     bias: float
 
-    def word(self, word: str) -> float:
-        buckets = subwords(word, len(self.logits))
-        buckets = buckets[self.known[buckets]]
-        return float(self.logits[buckets].mean()) if len(buckets) else 0.0
+    def word_logits(self, words: list[str]) -> np.ndarray:
+        """The mean over the known n-grams of each word, or 0 if it has none."""
+        gram, word = subwords(words, len(self.logits))
+        found = self.known[gram]
+        sums = np.bincount(word[found], self.logits[gram[found]], len(words))
+        return sums / np.maximum(1, np.bincount(word[found], minlength=len(words)))
 
     def score(self, word_logits: np.ndarray) -> float:
         logit = self.bias + (float(word_logits.mean()) if len(word_logits) else 0.0)
         return float(1.0 / (1.0 + np.exp(-np.clip(logit, -50, 50))))
 
 
-def subwords(word: str, buckets: int, shortest: int = 3, longest: int = 6) -> np.ndarray:
-    """Buckets of the word and of its character n-grams, with marks for its two ends."""
-    marked = f"<{word[:64]}>"
-    grams = {marked[i : i + n] for n in range(shortest, longest + 1) for i in range(len(marked) - n + 1)} | {marked}
-    return np.fromiter((zlib.crc32(g.encode()) % buckets for g in grams), np.int32, len(grams))
+class Scorer:
+    """Scores whole texts and remembers up to about ``max_words`` words that it has met."""
 
+    def __init__(self, model: SubwordModel, max_words: int = 500_000) -> None:
+        self._model = model
+        self._max_words = max_words
+        self._values: dict[str, float] = {}
 
-def _sums(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum the rows that go to the same place."""
-    return np.stack([np.bincount(at, rows[:, j], size) for j in range(rows.shape[1])], 1)
+    def of(self, texts: pa.StringArray) -> np.ndarray:
+        """One score per text; a null text counts as empty."""
+        scores = []
+        whole = pa.record_batch([pa.compute.fill_null(texts, "")], ["text"])
+        for part in small_slices(iter([whole])):
+            words = [letter_words(t) for t in part.column("text").to_pylist()]
+            if len(self._values) > self._max_words:
+                self._values.clear()
+            new = list({w for own in words for w in own} - self._values.keys())
+            self._values.update(zip(new, self._model.word_logits(new).tolist()))
+            for own in words:
+                scores.append(self._model.score(np.fromiter(map(self._values.__getitem__, own), np.float64, len(own))))
+        return np.array(scores)
+
+
+def subwords(words: list[str], buckets: int, shortest: int = 3, longest: int = 6) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words and of their character n-grams, with marks for their two ends, and which word each is of.
+
+    They are in the order of the words.
+    """
+    if not words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    marked = [f"<{w[:64]}>" for w in words]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    bounds = np.cumsum([0, *map(len, marked)])
+    owner = np.repeat(np.arange(len(words)), np.diff(bounds))
+    places = (np.arange(len(codes)) - bounds[owner]).astype(np.uint64)
+    hashes = [np.add.reduceat(mix(codes + (places << np.uint64(32))), bounds[:-1])]
+    owners = [np.arange(len(words))]
+    characters = Words(mix(codes), bounds)
+    for n in range(shortest, longest + 1):
+        grams, inside = characters.shingles(n)
+        hashes.append(grams[inside])
+        owners.append(owner[: len(grams)][inside])
+    word = np.concatenate(owners)
+    order = np.argsort(word, kind="stable")
+    return (np.concatenate(hashes)[order] % np.uint64(buckets)).astype(np.int64), word[order]
+
+
+def _sums(rows: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    """Add entry ``source[i]`` of each row to entry ``target[i]`` of the result's row."""
+    return np.stack([np.bincount(target, row[source], size) for row in rows])
 
 
 def _adam_step(
@@ -81,17 +123,15 @@ def _adam_step(
 class _Batch:
     """Documents of one training step as index arrays: text -> distinct words -> subwords."""
 
-    def __init__(self, texts: list[list[str]], labels: np.ndarray, subwords_of: dict[str, np.ndarray]) -> None:
-        words = sorted({w for t in texts for w in t})
-        place = {w: i for i, w in enumerate(words)}
+    def __init__(self, texts: list[np.ndarray], labels: np.ndarray, grams: list[np.ndarray]) -> None:
+        words, self.word = np.unique(np.concatenate(texts), return_inverse=True)
         self.labels = labels
         self.sizes = np.array([len(t) for t in texts])
-        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), self.sizes)
-        self.word = np.array([place[w] for t in texts for w in t], np.int32)
-        grams = [subwords_of[w] for w in words]
-        self.word_sizes = np.array([max(1, len(g)) for g in grams])
-        self.gram_word = np.repeat(np.arange(len(words), dtype=np.int32), [len(g) for g in grams])
-        self.gram = np.concatenate(grams).astype(np.int32)
+        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
+        own = [grams[w] for w in words.tolist()]
+        self.word_sizes = np.array([max(1, len(g)) for g in own])
+        self.gram_word = np.repeat(np.arange(len(words), dtype=np.int32), [len(g) for g in own])
+        self.gram = np.concatenate(own).astype(np.int32)
 
 
 def train(
@@ -114,17 +154,23 @@ def train(
     keeps steps small for n-grams that hardly change the loss.  Without any
     text the model scores everything at even odds.
     """
-    words = [[sys.intern(w) for w in letter_words(t)] for t in texts]
-    used = [i for i, w in enumerate(words) if w]
+    places: dict[str, int] = {}
+    words = [np.array([places.setdefault(w, len(places)) for w in letter_words(t)], np.int32) for t in texts]
+    used = [i for i, w in enumerate(words) if len(w)]
     if not used:
         return SubwordModel(np.zeros(buckets, np.float32), np.zeros(buckets, bool), 0.0)
-    every = {w: subwords(w, buckets) for w in {w for t in words for w in t}}
+    gram, word = subwords(list(places), buckets)
+    bounds = np.searchsorted(word, np.arange(1, len(places)))
+    every = np.split(gram, bounds)
     target = np.array(labels)
     seen = np.zeros((2, buckets), np.int64)
     for i in used:
-        seen[target[i], np.unique(np.concatenate([every[w] for w in set(words[i])]))] += 1
+        own = np.concatenate([every[w] for w in np.unique(words[i]).tolist()])
+        seen[target[i]] += np.bincount(own, minlength=buckets) > 0
     known = seen.sum(0) >= least_documents
-    every = {w: g[known[g]] for w, g in every.items()}
+    number = np.cumsum(known) - 1
+    every = [number[g[known[g]]] for g in every]
+    seen = seen[:, known]
     rng = np.random.default_rng(seed)
     order = rng.permutation(used)
     batches = [
@@ -134,8 +180,8 @@ def train(
     # Start the first coordinate from how much likelier a toxic text has the n-gram, drawn to zero for rare ones.
     rate_toxic = (target[used].sum() + 1) / (len(used) + 2)
     lift = np.log((seen[1] + prior * rate_toxic) / (seen[0] + prior * (1 - rate_toxic)) * (1 - rate_toxic) / rate_toxic)
-    grams = rng.normal(0, 0.1, (buckets, width))
-    grams[:, 0] = gain * lift * np.abs(lift)
+    grams = rng.normal(0, 0.1, (width, len(lift)))
+    grams[0] = gain * lift * np.abs(lift)
     softmax = rng.normal(0, 0.1, (width, 2))
     softmax[0] = -1, 1
     bias = np.array([0, np.log(rate_toxic / (1 - rate_toxic))])
@@ -146,20 +192,21 @@ def train(
         rate = 0.3 * (1 - epoch / epochs)
         for b in batches:
             step += 1
-            vectors = _sums(b.gram_word, grams[b.gram], len(b.word_sizes)) / b.word_sizes[:, None]
-            hidden = _sums(b.doc, vectors[b.word], len(b.sizes)) / b.sizes[:, None]
-            logits = hidden @ softmax + bias
+            gram, gram_word = b.gram.astype(np.intp), b.gram_word.astype(np.intp)
+            vectors = _sums(grams, gram, gram_word, len(b.word_sizes)) / b.word_sizes
+            hidden = _sums(vectors, b.word, b.doc, len(b.sizes)) / b.sizes
+            logits = hidden.T @ softmax + bias
             odds = np.exp(logits - logits.max(1, keepdims=True))
             error = odds / odds.sum(1, keepdims=True)
             error[np.arange(len(b.labels)), b.labels] -= 1
             error /= len(b.labels)
-            to_doc = error @ softmax.T / b.sizes[:, None]
-            to_word = _sums(b.word, to_doc[b.doc], len(b.word_sizes)) / b.word_sizes[:, None]
-            slopes = [_sums(b.gram, to_word[b.gram_word], buckets), hidden.T @ error, error.sum(0)]
+            to_word = _sums(softmax @ error.T / b.sizes, b.doc, b.word, len(b.word_sizes)) / b.word_sizes
+            slopes = [_sums(to_word, gram_word, gram, grams.shape[1]), hidden @ error, error.sum(0)]
             for p, g, m, v, t in zip(parts, slopes, first, second, scratch):
                 _adam_step(p, g, m, v, t, rate / (1 - 0.9**step), 1 - 0.99**step, damping)
-    logits = grams @ (softmax[:, 1] - softmax[:, 0])
-    return SubwordModel(logits.astype(np.float32), known, float(bias[1] - bias[0]))
+    logits = np.zeros(buckets, np.float32)
+    logits[known] = (softmax[:, 1] - softmax[:, 0]) @ grams
+    return SubwordModel(logits, known, float(bias[1] - bias[0]))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 6000) -> DataFrame:
@@ -183,10 +230,10 @@ def score_documents(documents: DataFrame, model: SubwordModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(model.word)
+        scorer = Scorer(model)
         for batch in batches:
-            scores = [model.score(values.of(letter_words(t.as_py()))) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            scores = pa.array(scorer.of(batch.column("text")), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     return id_and_text(documents).mapInArrow(score, "doc_id long, score double").withColumn("doc_id", real_id())
 
@@ -195,10 +242,9 @@ def without_toxic(documents: DataFrame, model: SubwordModel, threshold: float =
     """The rows of ``documents``, all columns unchanged, whose text scores below ``threshold``."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(model.word)
+        scorer = Scorer(model)
         for batch in batches:
-            clean = [model.score(values.of(letter_words(t.as_py() or ""))) < threshold for t in batch.column("text")]
-            yield batch.filter(pa.array(clean, pa.bool_()))
+            yield batch.filter(pa.array(scorer.of(batch.column("text")) < threshold, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
 
