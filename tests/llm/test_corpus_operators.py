@@ -71,9 +71,11 @@ def test_word_encoder_equals_the_tokenizer(rows):
 
     plain = Tokenizer.from_file(default_tokenizer())
     texts = [r[1] or "" for r in rows] + ["  a  b \n\n c\t d", "it's  12ab,. !!", "a\n b <|endoftext|> c", "\x1c x"]
-    ids, ends = WordEncoder(default_tokenizer()).encode(texts, 0)
-    for text, own in zip(texts, np.split(ids, ends[:-1])):
-        assert own.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+    encoder = WordEncoder(default_tokenizer())
+    for end_id in (0, 2):
+        ids, ends = encoder.encode(texts, end_id)
+        for text, own in zip(texts, np.split(ids, ends[:-1])):
+            assert own.tolist() == [*plain.encode(text, add_special_tokens=False).ids, end_id]
 
 
 def test_packing_places_every_piece_once_without_gaps(documents, empty, rows):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from velocast.config import cut_lineage
 from velocast.llm.documents import id_and_text, read_documents, real_id, small_slices
-from velocast.llm.token_ids import WordEncoder, default_tokenizer
+from velocast.llm.token_ids import default_tokenizer, word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -35,7 +35,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in small_slices(batches):
             ids, ends = encoder.encode(batch.column("text").to_pylist(), end_id)
             rows = []

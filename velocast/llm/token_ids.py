@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -64,7 +65,8 @@ class WordEncoder:
             self._forget()
         if not len(self._places):
             self._places[""] = 0
-            self._ids, self._ends = np.array([end_id], np.uint32), np.array([0, 1], np.int64)
+            self._ids, self._ends = np.zeros(1, np.uint32), np.array([0, 1], np.int64)
+        self._ids[0] = end_id
         pieces: list[str] = []
         stops = []
         for text in texts:
@@ -80,3 +82,9 @@ class WordEncoder:
         ends = np.cumsum(sizes)
         ids = self._ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, ends[np.array(stops, np.int64) - 1] if stops else np.zeros(0, np.int64)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process, so that a task starts with the words that earlier tasks have met."""
+    return WordEncoder(tokenizer_file)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from velocast.config import fresh_dir
 from velocast.llm.documents import id_and_text, read_documents, real_id, small_slices
-from velocast.llm.token_ids import WordEncoder, default_tokenizer
+from velocast.llm.token_ids import default_tokenizer, word_encoder
 
 BLOCK_BYTES = 4 << 20
 _BLOCKS = pa.schema(
@@ -55,7 +55,7 @@ def train_dictionary(
         .orderBy("order").limit(samples).collect()
     )
     width = _width(tokenizer_file)
-    encoder = WordEncoder(tokenizer_file)
+    encoder = word_encoder(tokenizer_file)
     parts = [encoder.encode([r["text"]], end_id)[0].astype(f"<u{width}").tobytes() for r in texts]
     try:
         return zstandard.train_dictionary(size, parts).as_bytes()
@@ -79,7 +79,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_file: str, end_
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), level=3)
         part, written = TaskContext.get().partitionId(), 0
         docs: list[int] = []
