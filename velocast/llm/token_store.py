@@ -45,15 +45,16 @@ def _width(tokenizer_file: str) -> int:
 def train_dictionary(
     documents: DataFrame, tokenizer_file: str, end_id: int, size: int = 64 << 10, samples: int = 2000, max_chars: int = 10_000
 ) -> bytes:
-    """Train a dictionary on the ids of at most ``samples`` texts of up to ``max_chars`` characters.
+    """Train a dictionary on the ids of about ``samples`` texts of up to ``max_chars`` characters.
 
     It only helps compression: any text can be stored with any dictionary.
-    Too few samples to train on are used as the dictionary themselves.
+    The sample is taken by a hash of the ids, so each task sends its share of
+    it to the driver and no more.  Too few samples to train on are used as
+    the dictionary themselves.
     """
-    texts = (
-        documents.where(F.length("text").between(1, max_chars)).select("text", F.xxhash64("text").alias("order"))
-        .orderBy("order").limit(samples).collect()
-    )
+    share = samples / max(samples, documents.count())
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("dictionary")), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
+    texts = documents.where(chosen & F.length("text").between(1, max_chars)).select("text").limit(2 * samples).collect()
     width = _width(tokenizer_file)
     encoder = word_encoder(tokenizer_file)
     parts = [encoder.encode([r["text"]], end_id)[0].astype(f"<u{width}").tobytes() for r in texts]
