@@ -35,6 +35,9 @@ from velocast.plans.stations import SNAPSHOT_KEY, occupancy
 from velocast.sources import ledger
 
 LATENESS = "74 hours"
+WINDOWS = (
+    "contract_name string, window_start timestamp_ntz, window_end timestamp_ntz, snapshots long, mean_occupancy double"
+)
 
 
 def _epoch() -> Column:
@@ -173,30 +176,52 @@ def stream_occupancy_windows(
 ) -> DataFrame:
     """Mean occupancy per contract in one-hour event-time windows sliding every 15 minutes.
 
-    Same-snapshot repeats are dropped first; within the watermark the first
-    arrival is kept, which is the smallest id because ids grow with arrival.
+    Of repeats of a snapshot the one with the smallest id counts, whichever
+    delivery brought it.  Every micro-batch stores its snapshots and
+    recomputes the windows that they fall into, reading only stored rows of
+    that time span.  A window that loses its last value is left out.
     """
-    _, table, checkpoint = _folders(spark, "stream_occupancy_windows", out_dir)
+    from velocast.operators.relational import first_by_order
+
+    base, table, checkpoint = _folders(spark, "stream_occupancy_windows", out_dir)
+    rows_table = f"{base}/rows"
     feed = _with_event_time(snapshot_feed(spark, source_dir, files_per_trigger)).where(F.col("_event").isNotNull())
-    unique = feed.withWatermark("_event", LATENESS).dropDuplicates([*SNAPSHOT_KEY, "_event"])
-    occ = unique.select("contract_name", "_event", occupancy(unique).alias("occ")).where(F.col("occ").isNotNull())
-    windows = (
-        occ.groupBy("contract_name", F.window("_event", "1 hour", "15 minutes"))
-        .agg(F.count(F.lit(1)).alias("snapshots"), F.avg("occ").alias("mean_occupancy"))
-        .select(
-            "contract_name",
-            wallclock_of(F.col("window.start")).alias("window_start"),
-            wallclock_of(F.col("window.end")).alias("window_end"),
-            "snapshots",
-            "mean_occupancy",
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        epoch = int(epoch_id)
+        if epoch in ledger.committed_batches(spark, table):
+            return
+        typed = batch.select("_id", *SNAPSHOT_KEY, "_event", occupancy(batch).alias("occ"))
+        ledger.write_batch(first_by_order(typed, SNAPSHOT_KEY, "_id"), rows_table, epoch)
+        stored = ledger.read_committed(spark, rows_table).where(F.col(ledger.BATCH) <= epoch)
+        fresh = stored.where(F.col(ledger.BATCH) == epoch)
+        if fresh.isEmpty():
+            ledger.write_batch(spark.createDataFrame([], WINDOWS), table, epoch)
+            return
+        low, high = fresh.agg(F.min(F.unix_micros("_event")), F.max(F.unix_micros("_event"))).first()
+        hour = F.expr("INTERVAL 1 HOUR")
+        near = stored.where(
+            F.col("_event").between(F.timestamp_micros(F.lit(low)) - hour, F.timestamp_micros(F.lit(high)) + hour)
+        ).drop(ledger.BATCH)
+        values = first_by_order(near, SNAPSHOT_KEY, "_id").select("contract_name", "_event", "occ", F.lit(False).alias("new"))
+        touched = fresh.select("contract_name", "_event", F.lit(None).cast("double").alias("occ"), F.lit(True).alias("new"))
+        windows = (
+            values.unionByName(touched)
+            .groupBy("contract_name", F.window("_event", "1 hour", "15 minutes"))
+            .agg(F.count("occ").alias("snapshots"), F.avg("occ").alias("mean_occupancy"), F.max("new").alias("new"))
+            .where("new")
+            .select(
+                "contract_name",
+                wallclock_of(F.col("window.start")).alias("window_start"),
+                wallclock_of(F.col("window.end")).alias("window_end"),
+                "snapshots",
+                "mean_occupancy",
+            )
         )
-    )
-    _run(
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_sink(table))
-    )
-    return _current(spark, table, ["contract_name", "window_start"])
+        ledger.write_batch(windows, table, epoch)
+
+    _run(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
+    return _current(spark, table, ["contract_name", "window_start"]).where("snapshots > 0")
 
 
 def _current(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
