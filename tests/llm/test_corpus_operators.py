@@ -156,11 +156,29 @@ def test_repeated_passages_equal_a_scan_in_order(documents, empty, rows):
             seen.add(window)
         expected[doc_id] = (len(words), len(covered), " ".join(w for i, w in enumerate(words) if i not in covered))
     kept = repeated_passages.remove_repeated_passages(documents, others=["starts"]).collect()
-    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in kept} == expected
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], " ".join(WORD.findall(r["kept"]))) for r in kept} == expected
     assert {r["others"]["starts"] for r in kept} == {"c"}
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_only_repeated_passages_are_cut_out_of_a_text(spark):
+    # Made-up texts with indented lines.
+    passage = "\n".join(f"  p{i}\tq{i}" for i in range(12))
+    rows = [
+        (1, f"def f():\r\n\treturn  1\n\n{passage}\n"), (2, " clean\n\n\ttext \u00a0 \U0001f600\n"), (3, f"\U0001f600 a\n\n{passage}\n    b  c\n"),
+        (4, f"{passage}\n  d\n"), (5, f"e\n  f {passage}\n"), (6, f"{passage}"), (7, f"{passage}"), (8, f"g {passage}\n  h"),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(documents).collect()}
+    assert {k: r["kept"] for k, r in found.items()} == {
+        1: rows[0][1], 2: rows[1][1], 3: "\U0001f600 a\n\n  b  c\n", 4: "d\n", 5: "e\n  f\n", 6: "", 7: "", 8: "g\n  h"
+    }
+    for doc_id, text in rows:
+        for cut in reversed(found[doc_id]["cuts"]):
+            text = text[: cut["start"]] + text[cut["stop"] :]
+        assert text == found[doc_id]["kept"]
+
+
 def test_search_equals_scoring_every_document(documents, empty, rows):
     counts = {r[0]: Counter(re.findall(r"[^\W_]+", (r[1] or "").lower())) for r in rows}
     holding = Counter(w for c in counts.values() for w in c)

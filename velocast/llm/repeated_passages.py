@@ -91,42 +91,75 @@ def _candidates(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(find, "doc_id long, version long, window long, start int")
 
 
+def passage_cuts(text: str, words: Sequence[tuple[int, int]], covered: np.ndarray) -> list[tuple[int, int]]:
+    """Character spans that take the ``covered`` words out of a text; ``words`` has the span of each word.
+
+    Of the white space before and after a passage one stays: the one with
+    more line breaks, or else the one after it.
+    """
+    change = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)).tolist()
+    cuts = []
+    for first, end in zip(change[::2], change[1::2]):
+        before = words[first - 1][1] if first else 0
+        after = words[end][0] if end < len(words) else len(text)
+        begin, stop = words[first][0], words[end - 1][1]
+        if first and (end == len(words) or text.count("\n", stop, after) >= text.count("\n", before, begin)):
+            cuts.append((before, stop))
+        else:
+            cuts.append((begin if first else 0, after))
+    return cuts
+
+
 def _without_windows(documents: DataFrame, size: int) -> DataFrame:
-    """Join the words that no window in ``starts`` covers: ``doc_id, n_words, n_removed, kept``."""
+    """Cut the words that a window in ``starts`` covers: ``doc_id, others, n_words, n_removed, cuts, kept``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, SLICE):
-            counts, removed, texts = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
-                words = _WORD.findall(text.as_py())
+            counts, removed, spans, texts = [], [], [], []
+            for value, starts in zip(batch.column("text"), batch.column("starts")):
+                text = value.as_py()
+                if not starts.is_valid:
+                    counts.append(len(_WORD.findall(text)))
+                    removed.append(0)
+                    spans.append([])
+                    texts.append(text)
+                    continue
+                words = [m.span() for m in _WORD.finditer(text)]
+                begins = starts.values.to_numpy()
+                if WHOLE_TEXT in begins:
+                    begins = np.arange(len(words) - size + 1)
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, begins, 1)
+                np.add.at(change, begins + size, -1)
+                covered = np.cumsum(change[:-1]) > 0
+                cuts = passage_cuts(text, words, covered)
                 counts.append(len(words))
-                if starts.is_valid:
-                    begins = starts.values.to_numpy()
-                    if WHOLE_TEXT in begins:
-                        begins = np.arange(len(words) - size + 1)
-                    change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, begins, 1)
-                    np.add.at(change, begins + size, -1)
-                    words = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered]
-                removed.append(counts[-1] - len(words))
-                texts.append(" ".join(words))
-            columns = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
+                removed.append(int(covered.sum()))
+                spans.append([{"start": a, "stop": b} for a, b in cuts])
+                edges = [0, *[x for span in cuts for x in span], len(text)]
+                texts.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
+            columns = [
+                pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(texts, pa.string())
+            ]
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(["doc_id", "others"]).columns, *columns], ["doc_id", "others", "n_words", "n_removed", "kept"]
+                [*batch.select(["doc_id", "others"]).columns, *columns], ["doc_id", "others", "n_words", "n_removed", "cuts", "kept"]
             )
 
     others = documents.schema["others"].dataType.simpleString()
-    return documents.mapInArrow(cut, f"doc_id long, others {others}, n_words long, n_removed long, kept string")
+    return documents.mapInArrow(
+        cut, f"doc_id long, others {others}, n_words long, n_removed long, cuts array<struct<start:int,stop:int>>, kept string"
+    )
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Sequence[str] = ()) -> DataFrame:
-    """``doc_id, others, n_words, n_removed, kept`` for every row of ``documents``.
+    """``doc_id, others, n_words, n_removed, cuts, kept`` for every row of ``documents``.
 
     ``others`` is a struct of the columns named so, passed through unchanged.
 
-    ``kept`` holds the remaining words joined by single spaces.  Windows have
-    ``size`` words and are judged on the texts as given.  A null text has no
-    words.  A null id sorts before all others.  Rows that repeat an id and
+    ``kept`` is the text without the character spans in ``cuts`` and otherwise
+    unchanged, line breaks and indentation included.  Windows have ``size``
+    words and are judged on the texts as given.  A null text counts as empty.  A null id sorts before all others.  Rows that repeat an id and
     its text are the same place and both stay.
     """
     if size <= ANCHOR_WORDS:
@@ -153,6 +186,10 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Seque
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus without repeated passages of 20 words or more: ``doc_id, n_words, n_removed, kept_sha256``."""
+    """The corpus without repeated passages of 20 words or more: ``doc_id, n_words, n_removed, kept_sha256``.
+
+    The hash is that of the kept words joined by single spaces.
+    """
     kept = remove_repeated_passages(read_documents(spark, data_dir))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
