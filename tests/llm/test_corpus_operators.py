@@ -112,6 +112,17 @@ def test_near_duplicates_equal_all_pairs(documents, empty, rows):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicate_links_are_all_linked_pairs(documents, empty, rows):
+    first: dict[frozenset, int] = {}
+    for doc_id, text, *_ in rows:
+        first.setdefault(frozenset(shingles(text, 4)), doc_id)
+    expected = {(i, j) for (a, i), (b, j) in combinations(first.items(), 2) if a & b and 100 * len(a & b) >= 60 * len(a | b)}
+    links = near_duplicates.near_duplicate_links(documents, near_duplicates.Likeness(4, 60)).collect()
+    assert sorted((r["src"], r["dst"]) for r in links) == sorted(expected)
+    assert expected
+    assert near_duplicates.near_duplicate_links(empty).count() == 0
+
+
 def test_a_group_of_drifting_copies_is_joined_as_all_pairs_would(spark):
     rng = random.Random(11)
     base = [f"w{i}" for i in range(150)]
@@ -123,14 +134,17 @@ def test_a_group_of_drifting_copies_is_joined_as_all_pairs_would(spark):
         texts.append(" ".join(own))
     sets = [{tuple(t.split(" ")[i : i + 4]) for i in range(147)} for t in texts]
     component = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and component[a] != component[b]:
+    linked = {(a, b) for a, b in combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    for a, b in sorted(linked):
+        if component[a] != component[b]:
             low, high = sorted((component[a], component[b]))
             component = [low if c == high else c for c in component]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     groups = near_duplicates.near_duplicate_groups(documents, near_duplicates.Likeness(4, 85)).collect()
     assert {r["doc_id"]: r["component_id"] for r in groups} == dict(enumerate(component))
     assert 1 < len(set(component)) < len(texts)
+    links = near_duplicates.near_duplicate_links(documents, near_duplicates.Likeness(4, 85)).collect()
+    assert {(r["src"], r["dst"]) for r in links} == linked and len(links) == len(linked) > len(texts)
 
 
 def test_linked_sets_share_a_segment():

@@ -205,6 +205,30 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, likeness: L
             return links
 
 
+def near_duplicate_links(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """``src, dst`` for every two different shingle sets that link, each named by the least id that has it.
+
+    Unlike :func:`near_duplicate_groups`, this compares all pairs that share
+    a segment, so the work grows with the square of a group of near-duplicates,
+    as the number of its links does.  Ids are treated as there.
+    """
+    source = id_and_text(documents)
+    classes = cut_lineage(
+        _described(source, likeness).where("n_shingles > 0").groupBy("set_hash").agg(
+            F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("keys", "n_shingles", "parity")]
+        )
+    )
+    members = classes.select("doc_id", "n_shingles", "parity", F.explode("keys").alias("key"))
+    hubs = members.select("key", *[F.col(c).alias(f"hub_{c}") for c in members.columns if c != "key"])
+    pairs = (
+        hubs.join(members, "key").where((F.col("hub_doc_id") < F.col("doc_id")) & _may_link(likeness))
+        .select(F.col("hub_doc_id").alias("src"), F.col("doc_id").alias("dst"))
+        .distinct()
+    )
+    texts = source.join(classes.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    return _verified(pairs, texts, likeness).distinct().select(real_id("src"), real_id("dst"))
+
+
 def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents``.
 
