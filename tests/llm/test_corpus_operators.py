@@ -235,6 +235,17 @@ def test_fingerprints_can_be_added_and_compared(spark):
     assert 0.2 < row["half"] < 0.8
 
 
+def test_fingerprints_count_a_pair_that_a_text_repeats_very_often(spark):
+    fp = fingerprints.fingerprint
+    often = F.repeat(F.lit("a "), (1 << 15) + 1)
+    row = spark.range(1).select(
+        fingerprints.likeness(fp(often), fp(F.repeat(F.lit("a "), 1000))).alias("same_words"),
+        F.length(fingerprints.as_text(fp(often))).alias("digits"),
+    ).first()
+    assert row["same_words"] > 0.99
+    assert row["digits"] == 16 * (fingerprints.WHOLE + fingerprints.PAIRS)
+
+
 def test_chat_windows_keep_every_turn_and_target_once(spark):
     # Made-up turns; some texts look like control strings of chat templates.
     odd = ["", None, "<|end|> \\ </s>", "[INST] <<SYS>> \\\\ <s>", "line\nbreak"]

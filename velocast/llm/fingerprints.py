@@ -19,9 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE = 4
-PAIRS = 32
-BINS = 4
-BIN_BITS = 15
+PAIRS = 64
+BINS = 2
+#: A string of Spark has less than 2**31 bytes, so no bin can overflow into the next.
+BIN_BITS = 31
 MASK = (1 << BINS * BIN_BITS) - 1
 
 
@@ -94,7 +95,7 @@ def without_paragraphs(left: Column, right: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """Fixed-width hexadecimal form of a fingerprint."""
-    return F.array_join(F.transform(value, lambda x: F.lpad(F.lower(F.hex(x)), BINS * BIN_BITS // 4, "0")), "")
+    return F.array_join(F.transform(value, lambda x: F.lpad(F.lower(F.hex(x)), -(-BINS * BIN_BITS // 4), "0")), "")
 
 
 def _bins(value: Column) -> Column:
