@@ -121,9 +121,10 @@ def _proofs(nodes: DataFrame, above: Callable[[DataFrame], DataFrame]) -> DataFr
     told = [c for c in known.columns if c not in ("group", "position", "path")]
     for blocks in reversed(rounds):
         joined = blocks.join(known.withColumnRenamed("position", "block"), ["group", "block"])
-        member = joined.select("group", "levels", "path", *told, F.explode("members").alias("member"))
-        path = F.concat(_own_path(F.col("levels"), F.col("member.position")), F.col("path"))
-        known = member.select("group", "member.*", path.alias("path"), *told)
+        with_path = F.transform(
+            "members", lambda m: F.struct(m.alias("node"), F.concat(_own_path(F.col("levels"), m["position"]), F.col("path")).alias("path"))
+        )
+        known = joined.select("group", *told, F.inline(with_path)).select("group", "node.*", "path", *told)
         if blocks is not rounds[0]:
             known = known.drop("digest")
     return known

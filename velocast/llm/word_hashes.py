@@ -19,22 +19,30 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(int(_ODD), -1, 2**64))
-    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, p, np.uint64)])) for p in (_ODD, inverse))
+@lru_cache(maxsize=1)
+def _near_hashes() -> np.ndarray:
+    return mix(np.arange(64 << 8, dtype=np.uint64))
+
+
+def _hashes_at(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for each byte at each place in a word; those of the first 64 places are looked up."""
+    near = _near_hashes()
+    out = near.take(np.minimum(places, 63) << 8 | letters)
+    far = np.flatnonzero(places >= 64)
+    out[far] = mix(places[far].astype(np.uint64) << np.uint64(8) | letters[far].astype(np.uint64))
+    return out
 
 
 @lru_cache(maxsize=4)
-def _byte_values(fold_case: bool, letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    values = mix(np.arange(256, dtype=np.uint64))
+def _byte_rules(fold_case: bool, letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    letters = np.arange(256, dtype=np.int32)
     if fold_case:
-        values[65:91] = values[97:123]
+        letters[65:91] = letters[97:123]
     separates = np.zeros(256, bool)
     separates[[32, *range(9, 14)]] = True
     if letters_only:
         separates[[i for i in range(128) if not chr(i).isalnum()]] = True
-    return values, separates
+    return letters, separates
 
 
 @dataclass(frozen=True)
@@ -66,13 +74,17 @@ def hash_words(texts: pa.StringArray, fold_case: bool = False, letters_only: boo
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets -= offsets[0]
-    values, separates = _byte_values(fold_case, letters_only)
+    letters, separates = _byte_rules(fold_case, letters_only)
     inside = ~separates[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside & (cut[:-1] | np.concatenate([[True], ~inside[:-1]])))
     ends = np.flatnonzero(inside & (cut[1:] | np.concatenate([~inside[1:], [True]]))) + 1
-    up, down = _powers(1 << (len(data) - 1).bit_length())
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(values[data] * up[: len(data)])])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts], 1)
+    if not len(starts):
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+    sizes = ends - starts
+    firsts = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum(), dtype=np.int32)
+    places -= np.repeat(firsts.astype(np.int32), sizes)
+    hashes = mix(np.add.reduceat(_hashes_at(letters[data[inside]], places), firsts), 1)
     return Words(hashes, np.searchsorted(starts, offsets))
