@@ -24,7 +24,7 @@ def _near_hashes() -> np.ndarray:
     return mix(np.arange(64 << 8, dtype=np.uint64))
 
 
-def _hashes_at(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+def hashes_at(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A number for each byte at each place in a word; those of the first 64 places are looked up."""
     near = _near_hashes()
     out = near.take(np.minimum(places, 63) << 8 | letters)
@@ -86,5 +86,5 @@ def hash_words(texts: pa.StringArray, fold_case: bool = False, letters_only: boo
     firsts = np.cumsum(sizes) - sizes
     places = np.arange(sizes.sum(), dtype=np.int32)
     places -= np.repeat(firsts.astype(np.int32), sizes)
-    hashes = mix(np.add.reduceat(_hashes_at(letters[data[inside]], places), firsts), 1)
+    hashes = mix(np.add.reduceat(hashes_at(letters[data[inside]], places), firsts), 1)
     return Words(hashes, np.searchsorted(starts, offsets))
