@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("station_snapshots", "synop_lines", "calendar_pages")
+RAW_TABLES = ("station_snapshots", "synop_lines", "calendar_pages", "weather_stations")
 
 
 def data_dir(scale: str = "sf0.001") -> str:

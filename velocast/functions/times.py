@@ -81,3 +81,14 @@ def ntz_from_epoch_seconds(seconds: Column) -> Column:
 def epoch_seconds_utc(ts_ntz: Column) -> Column:
     """Whole epoch seconds of a wall-clock timestamp read as UTC; the fraction is dropped."""
     return F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts_ntz)
+
+
+def hour_number(ts_ntz: Column) -> Column:
+    """Whole hours from the epoch to the start of a wall-clock time's hour, independent of the session zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts_ntz)
+    return ((micros - F.pmod(micros, F.lit(3_600_000_000))) / F.lit(3_600_000_000)).cast("bigint")
+
+
+def ntz_from_hour_number(hours: Column) -> Column:
+    """The start of an hour numbered by :func:`hour_number`."""
+    return F.timestamp_add("HOUR", hours, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SNAPSHOTS = "station_snapshots"
 SYNOP_LINES = "synop_lines"
 CALENDAR_PAGES = "calendar_pages"
+WEATHER_STATIONS = "weather_stations"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,3 +41,8 @@ def read_synop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_calendar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched calendar pages: ``url, fetched_at, http_status, html``."""
     return read_table(spark, data_dir, CALENDAR_PAGES)
+
+
+def read_weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed weather stations: ``numer_sta, name, latitude, longitude, altitude``."""
+    return read_table(spark, data_dir, WEATHER_STATIONS)
