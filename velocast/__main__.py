@@ -10,9 +10,22 @@ import argparse
 import inspect
 import logging
 
-from velocast.plans import calendar, geography, history, merges, mix, models, snapshots, stations, weather
+from velocast.plans import (
+    calendar,
+    geography,
+    history,
+    merges,
+    mix,
+    models,
+    moments,
+    refresh,
+    snapshots,
+    states,
+    stations,
+    weather,
+)
 
-MODULES = (snapshots, stations, history, geography, weather, calendar, mix, merges, models)
+MODULES = (snapshots, stations, history, geography, states, weather, calendar, mix, moments, merges, models, refresh)
 
 
 def jobs() -> dict:

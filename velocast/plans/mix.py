@@ -19,7 +19,7 @@ from velocast.plans.snapshots import HOT_CONTRACT
 from velocast.plans.stations import occupancy, typed_deduplicated
 from velocast.plans.weather import (
     HOME_STATION,
-    _station_lines,
+    station_lines,
     daily_means,
     daily_weather_means,
     typed_observations,
@@ -30,13 +30,17 @@ MIX_COLUMNS = ("date", "avg_ff", "avg_temperature", "avg_humidite", "weather", "
 
 def station_daily_means(spark: SparkSession, data_dir: str, station: str = HOME_STATION) -> DataFrame:
     """One station's daily means, grouped across files (one row per date)."""
-    return daily_means(typed_observations(_station_lines(spark, data_dir, station), keep=()), ())
+    return daily_means(typed_observations(station_lines(spark, data_dir, station), keep=()), ())
+
+
+def mixed_weather(means: DataFrame, calendar: DataFrame, station: str) -> DataFrame:
+    """A station's daily means joined on date to the calendar rows that name it."""
+    return means.join(calendar.where(F.col("wmo") == F.lit(station)), on="date", how="inner").select(*MIX_COLUMNS)
 
 
 def weather_mix_table(spark: SparkSession, data_dir: str, station: str = HOME_STATION) -> DataFrame:
     means = station_daily_means(spark, data_dir, station)
-    calendar = daily_calendar_table(spark, data_dir, station).where(F.col("wmo") == F.lit(station))
-    return means.join(calendar, on="date", how="inner").select(*MIX_COLUMNS)
+    return mixed_weather(means, daily_calendar_table(spark, data_dir, station), station)
 
 
 def weather_mix(

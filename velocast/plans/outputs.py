@@ -9,6 +9,7 @@ that small saved table, and the job returns the saved table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocast.config import fresh_dir
 from velocast.sources import files
@@ -35,9 +36,11 @@ def save_result(
     base = out_dir or fresh_dir(spark, name)
     table = _join(base, "table")
     files.write_parquet(df, table, partition_by=partition_by)
-    saved = spark.read.parquet(table)
     if partition_by:
-        saved = saved.select(*df.columns)
+        # An empty partitioned table has no file that could tell its schema.
+        saved = spark.read.schema(df.schema).parquet(table).select(*[F.col(f"`{c}`") for c in df.columns])
+    else:
+        saved = spark.read.parquet(table)
     if csv:
         files.write_csv(saved, _join(base, "csv"), single_file=csv_single_file)
     return saved

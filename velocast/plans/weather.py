@@ -61,7 +61,7 @@ def read_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_observation_lines(read_synop_lines(spark, data_dir))
 
 
-def _station_lines(spark: SparkSession, data_dir: str, station: str) -> DataFrame:
+def station_lines(spark: SparkSession, data_dir: str, station: str) -> DataFrame:
     """Parsed lines of one station.  Lines that cannot hold the id are skipped before parsing."""
     lines = read_synop_lines(spark, data_dir)
     candidates = lines.where((F.col("line_no") == 1) | F.col("line").contains(station))
@@ -71,14 +71,14 @@ def _station_lines(spark: SparkSession, data_dir: str, station: str) -> DataFram
 
 def clean_observations(spark: SparkSession, data_dir: str, station: str = HOME_STATION) -> DataFrame:
     """One station's observations, typed; repeated lines and late corrections stay."""
-    return typed_observations(_station_lines(spark, data_dir, station), keep=())
+    return typed_observations(station_lines(spark, data_dir, station), keep=())
 
 
 def load_weather_months(
     spark: SparkSession, data_dir: str, station: str = HOME_STATION, out_dir: str | None = None
 ) -> DataFrame:
     """Save one station's cleaned rows and its daily means (one row per date across files), by month."""
-    detail = typed_observations(_station_lines(spark, data_dir, station), keep=())
+    detail = typed_observations(station_lines(spark, data_dir, station), keep=())
     base = out_dir or new_table_path(spark, "load_weather_months").rsplit("/", 1)[0]
     month = F.date_format(F.col("date"), "yyyy-MM")
     files.write_parquet(detail.withColumn("month", month), f"{base}/detail", partition_by=["month"])
@@ -102,7 +102,7 @@ def union_monthly_summaries(
     One aggregation keyed by file and date computes every file's summary at
     once; dropping the file column appends them.
     """
-    typed = typed_observations(_station_lines(spark, data_dir, station), keep=("file_name",))
+    typed = typed_observations(station_lines(spark, data_dir, station), keep=("file_name",))
     per_file = daily_means(typed, ("file_name",)).drop("file_name")
     return save_result(per_file, "union_monthly_summaries", out_dir)
 

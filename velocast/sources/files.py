@@ -29,7 +29,9 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 _CSV_READ_OPTIONS: dict[str, str] = {
-    **{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"},
+    **CSV_OPTIONS,
+    # An unquoted empty field takes this value, which stands for null, and a quoted one stays an empty text.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
