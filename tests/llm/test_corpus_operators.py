@@ -27,6 +27,7 @@ from velocast.llm import (
     toxicity,
 )
 from velocast.llm.token_ids import WordEncoder, default_tokenizer
+from velocast.llm.word_hashes import hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int, starts string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +79,18 @@ def test_word_encoder_equals_the_tokenizer(rows):
             assert own.tolist() == [*plain.encode(text, add_special_tokens=False).ids, end_id]
 
 
+def test_texts_around_special_tokens_are_encoded_on_their_own():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(default_tokenizer())
+    rng = random.Random(6)
+    parts = ["<|endoftext|>", "<|endof", "|>", " ", "  ", "\n", "\n\n", "\t", "\xa0", "word", "it's", "12", "\u2028", ".."]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(3000)]
+    ids, ends = WordEncoder(default_tokenizer()).encode(texts, 0)
+    for text, own in zip(texts, np.split(ids, ends[:-1])):
+        assert own[:-1].tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_places_every_piece_once_without_gaps(documents, empty, rows):
     packed = packing.pack_documents(documents, capacity=128).toPandas().sort_values(["sequence_id", "offset"])
     before = packed.groupby("sequence_id")["length"].cumsum() - packed["length"]
@@ -271,11 +284,32 @@ def test_toxicity_recognises_new_endings():
     assert len(set(toxicity.Scorer(model).of(pa.array([None, "", "12 !"])))) == 1
 
 
+def test_an_insult_late_in_a_run_of_letters_counts():
+    # A made-up insult glued to a long run of letters.
+    texts = [" ".join(["calm", "words"] * 5 + (["vequit"] if i % 2 else [])) for i in range(100)]
+    model = toxicity.train(texts, [i % 2 for i in range(100)], epochs=5)
+    plain, late = toxicity.Scorer(model).of(pa.array(["calmwords" * 20, "calmwords" * 20 + "vequit"]))
+    assert late > plain
+
+
+def test_long_texts_are_in_the_labelled_sample(spark):
+    documents = spark.createDataFrame([(i, "word " * 10**i) for i in range(6)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int")
+    assert toxicity.labelled_sample(documents, labels).agg(F.max(F.length("text"))).first()[0] == 500_000
+
+
+def test_words_with_the_same_letters_in_another_order_have_other_hashes():
+    # Two words of 1024 letters that a polynomial hash modulo a power of two can't tell apart.
+    odd = [bin(i).count("1") % 2 for i in range(1024)]
+    words = ["".join("ab"[x] for x in odd), "".join("ba"[x] for x in odd), "a" * 70 + "b", "a" * 69 + "ba", "ab", "ba"]
+    assert len(set(hash_words(pa.array([" ".join(words)])).hashes.tolist())) == len(words)
+
+
 def test_languages_of_held_out_documents(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     held_out = documents.where(F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = language.fit_languages(documents.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
     right = language.predict_languages(held_out, model).join(held_out, "doc_id").select((F.col("lang") == F.col("lang_pred")).cast("int"))
     assert right.agg(F.avg(right.columns[0])).first()[0] > 0.9
-    none = language.predict_languages(spark.createDataFrame([(1, None), (2, "12 !")], "doc_id long, text string"), model)
+    none = language.predict_languages(spark.createDataFrame([(1, None), (2, "12 !"), (3, "½ ²"), (4, "")], "doc_id long, text string"), model)
     assert {r["lang_pred"] for r in none.collect()} == {"und"}

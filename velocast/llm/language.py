@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from velocast.llm.documents import id_and_text, read_documents, real_id
 from velocast.llm.words import WordValues, letter_words
+from velocast.operators.joins import join_small
 
 UNDETERMINED = "und"
 LONGEST = 5
@@ -35,7 +36,7 @@ class LanguageModel:
         known = self.words.get(word)
         if known is not None:
             return known
-        marked = f"_{word[:64]}_"
+        marked = f"_{word}_"
         for n in range(LONGEST, 0, -1):
             found = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n])) is not None]
             if found:
@@ -77,12 +78,12 @@ def fit_languages(
     shares = rows.sparkSession.createDataFrame(
         [(x, min(1.0, max_documents / len(languages) / n)) for x, n in sizes.items()], "lang string, share double"
     )
-    sample = rows.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    sample = join_small(rows, shares, ["lang"]).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     words = (
         sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where(F.col("word") != "").groupBy("lang", "word").agg(F.count("*").alias("n"))
     ).persist()
-    marked = F.concat(F.lit("_"), F.substring("word", 1, 64), F.lit("_"))
+    marked = F.concat(F.lit("_"), F.col("word"), F.lit("_"))
     grams = F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.lit(LONGEST)),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.documents import read_documents
+from velocast.operators.joins import join_small
 
 BLOCKS = 1024
 
@@ -118,7 +119,7 @@ def mix_sources(documents: DataFrame, evenness: float = 0.95, max_repeats: float
     place = F.pmod(draw, F.lit(BLOCKS))
     again = (place < F.col("last_block")) | ((place == F.col("last_block")) & (draw <= F.col("last_draw")))
     passes = F.sequence(F.lit(0), F.col("passes") - 1 + again.cast("int"))
-    return documents.join(plan, same_source("mixed")).select(*documents.columns, F.explode(passes).alias("mix_pass"))
+    return join_small(documents, plan, same_source("mixed")).select(*documents.columns, F.explode(passes).alias("mix_pass"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

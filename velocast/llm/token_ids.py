@@ -44,6 +44,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The tokenizer takes these strings out of a text first; what stands around them is encoded on its own.
+        added = sorted((re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(added)})") if added else None
         self._max_words = max_words
         self._forget()
 
@@ -70,7 +73,11 @@ class WordEncoder:
         pieces: list[str] = []
         stops = []
         for text in texts:
-            pieces += _PIECE.findall(text)
+            if self._added and self._added.search(text):
+                for i, part in enumerate(self._added.split(text)):
+                    pieces += [part] if i % 2 else _PIECE.findall(part)
+            else:
+                pieces += _PIECE.findall(text)
             pieces.append("")
             stops.append(len(pieces))
         places = np.fromiter(map(self._places.__getitem__, pieces), np.int64, len(pieces))

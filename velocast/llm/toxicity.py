@@ -78,7 +78,7 @@ def subwords(words: list[str], buckets: int, shortest: int = 3, longest: int = 6
     """
     if not words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    marked = [f"<{w[:64]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
     bounds = np.cumsum([0, *map(len, marked)])
     owner = np.repeat(np.arange(len(words)), np.diff(bounds))
@@ -209,15 +209,16 @@ def train(
     return SubwordModel(logits, known, float(bias[1] - bias[0]))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 6000) -> DataFrame:
-    """At most about ``max_rows`` labelled texts of up to ``max_chars`` characters: ``text, toxic``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 16_000_000) -> DataFrame:
+    """Labelled texts of any length, about ``max_rows`` and ``max_chars`` characters in all at most: ``text, toxic``.
 
     This bounds what the trainer holds in memory.  Rows are taken by a hash
     of their id, so the same table gives the same sample.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = id_and_text(documents).where(F.length("text").between(1, max_chars)).join(marked, "doc_id")
-    share = max_rows / max(max_rows, marked.count())
+    rows = id_and_text(documents).where("text != ''").join(marked, "doc_id")
+    number, chars = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    share = min(1.0, max_rows / max(1, number), max_chars / max(1, chars))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) < int(share * 1_000_000)
     return rows.where(chosen).select("text", "toxic")
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
+#: Signs such as ``½`` and ``²``, which regular expressions take for word characters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 #: Runs of letters of any alphabet.
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def letter_words(text: str) -> list[str]:
