@@ -24,14 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.config import cut_lineage
+from velocast.llm.bit_fields import field_bits, frequent_keys, is_marked
 from velocast.llm.documents import read_documents, small_slices
 from velocast.llm.word_hashes import hashes_at, mix
 
 SPACE, BREAK, BORDER = 32, 10, 13
 #: One word in so many starts a chunk.
 CHUNK_WORDS = 32
-#: Bits of the field that one row of the count by hash covers.
-PART_BITS = 1 << 15
 
 
 def _normal_bytes() -> np.ndarray:
@@ -137,49 +136,14 @@ def frequent_pairs(dictionary: DataFrame, least: int, max_bits: int = 1 << 30) -
     It has about a bit for each word of the dictionary, and ``max_bits`` at
     most.  Where hashes share a bit, rare pairs may be marked too.
     """
-    bits = 1 << int(min(max_bits, max(PART_BITS, dictionary.count() * CHUNK_WORDS)) - 1).bit_length()
 
-    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
-        places, counts = np.unique(np.concatenate(found), return_counts=True)
-        parts, firsts = np.unique(places // PART_BITS, return_index=True)
-        cut = lambda x: pa.array([p.tobytes() for p in np.split(x, firsts[1:])] if len(parts) else [], pa.binary())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(parts.astype(np.int64)), cut((places % PART_BITS).astype(np.uint16)), cut(np.minimum(counts, 255).astype(np.uint8))],
-            ["part", "places", "counts"],
-        )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in small_slices(batches, 2 << 20):
             chunks = _Chunks(batch.column("text"))
             used = np.flatnonzero(chunks.own & chunks.goes_on)
-            times = np.minimum(batch.column("n").to_numpy(), least)[chunks.chunk[used]]
-            found.append(np.repeat((chunks.pairs()[used] % np.uint64(bits)).astype(np.uint32), times))
-            held += len(found[-1])
-            if held > 4_000_000:
-                yield packed(found)
-                found, held = [], 0
-        if held:
-            yield packed(found)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, total = None, np.zeros(PART_BITS, np.int64)
-        marked = lambda: pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(total >= least, bitorder="little").tobytes()])], ["part", "bits"])
-        for batch in batches:
-            for own, places, counts in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                if own != part:
-                    if part is not None:
-                        yield marked()
-                    part, total = own, np.zeros(PART_BITS, np.int64)
-                total[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint8)
-        if part is not None:
-            yield marked()
-
-    counted = dictionary.mapInArrow(count, "part long, places binary, counts binary").repartition("part").sortWithinPartitions("part")
-    field = np.zeros(bits // 8, np.uint8)
-    for row in counted.mapInArrow(add, "part long, bits binary").toLocalIterator():
-        field[row["part"] * (PART_BITS // 8) :][: PART_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-    return field
+            yield np.repeat(chunks.pairs()[used], np.minimum(batch.column("n").to_numpy(), least)[chunks.chunk[used]])
+
+    return frequent_keys(dictionary, pairs, least, field_bits(dictionary.count() * CHUNK_WORDS, max_bits))
 
 
 def phrase_counts(dictionary: DataFrame, field: np.ndarray, longest: int) -> DataFrame:
@@ -188,8 +152,7 @@ def phrase_counts(dictionary: DataFrame, field: np.ndarray, longest: int) -> Dat
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, 2 << 20):
             chunks = _Chunks(batch.column("text"))
-            pairs = chunks.pairs() % np.uint64(8 * len(field))
-            marked = chunks.goes_on & (field[pairs >> np.uint64(3)] >> (pairs & np.uint64(7)).astype(np.uint8) & 1 > 0)
+            marked = chunks.goes_on & is_marked(field, chunks.pairs())
             langs = batch.column("lang").dictionary_encode()
             reaches = chunks.own
             for words in range(1, longest + 1):

@@ -8,9 +8,12 @@ Hashing and shuffling every window would move several times the corpus.
 Each window is therefore first represented by its *anchor*, the least hash
 among its short word sequences; neighbouring windows mostly share it.  Only
 windows whose anchor occurs more than once can repeat, and only they are
-grouped by their whole content.  Both groupings combine counts and first
+grouped by their whole content.  The grouping combines counts and first
 places before the shuffle, so a passage that very many documents share
 costs no more than others.
+
+Texts are read where they are stored.  Only those that may be copies of
+others, and those from which something is cut, are shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.config import cut_lineage
+from velocast.llm.bit_fields import field_bits, field_of, frequent_keys, is_marked, only_marked, without_marked
 from velocast.llm.documents import id_columns, read_documents, real_id, small_slices
 from velocast.llm.word_hashes import hash_words
 
@@ -48,47 +53,49 @@ def _windows(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray,
     return hashes[at], least[at], owner, at - words.bounds[owner]
 
 
-def _anchors(documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id, version, anchor``: a row for each run of windows with one anchor, and more for repeats in a document."""
+def _repeated_anchors(texts: DataFrame, copied: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """The field of anchors that occur more than once: one for each run of windows with it, and more for repeats in a text."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, SLICE):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in _originals(batches, copied):
             hashes, anchors, owner, _ = _windows(batch.column("text"), size)
             new = np.ones(len(anchors), bool)
             new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
             # A window can repeat within the run of its anchor, which would count once.
             order = np.argsort(hashes, kind="stable")
             again = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
-            at = np.concatenate([np.flatnonzero(new), again])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.select(["doc_id", "version"]).take(pa.array(owner[at])).columns, pa.array(anchors[at].view(np.int64))],
-                ["doc_id", "version", "anchor"],
-            )
+            yield anchors[np.concatenate([np.flatnonzero(new), again])]
 
-    return documents.mapInArrow(find, "doc_id long, version long, anchor long")
+    return frequent_keys(texts, find, 2, bits)
 
 
-def _candidates(documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id, version, window, start`` of the windows whose anchor is among the row's ``anchors``."""
+def _originals(batches: Iterator[pa.RecordBatch], copied: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Small slices of the rows that are known to be no copies, or may be one by their version's bit alone."""
+    for batch in batches:
+        known = batch.column("checked").to_numpy(zero_copy_only=False)
+        kept = known | ~is_marked(copied, batch.column("version").to_numpy())
+        yield from small_slices(iter([batch.filter(pa.array(kept))]), SLICE)
+
+
+def _candidates(texts: DataFrame, copied: np.ndarray, repeated: np.ndarray, size: int) -> DataFrame:
+    """``doc_id, version, window, check, start`` of the windows whose anchor is marked; two hashes tell windows apart."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, SLICE):
+        for batch in _originals(batches, copied):
             hashes, anchors, owner, start = _windows(batch.column("text"), size)
-            kept = np.zeros(len(hashes), bool)
-            bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            for i, wanted in enumerate(batch.column("anchors")):
-                own = slice(bounds[i], bounds[i + 1])
-                kept[own] = np.isin(anchors[own], wanted.values.to_numpy().view(np.uint64))
+            kept = np.flatnonzero(is_marked(repeated, anchors))
+            other, inside = hash_words(batch.column("text"), seed=1).shingles(size)
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.select(["doc_id", "version"]).take(pa.array(owner[kept])).columns,
                     pa.array(hashes[kept].view(np.int64)),
+                    pa.array(other[inside][kept].view(np.int64)),
                     pa.array(start[kept].astype(np.int32)),
                 ],
-                ["doc_id", "version", "window", "start"],
+                ["doc_id", "version", "window", "check", "start"],
             )
 
-    return documents.mapInArrow(find, "doc_id long, version long, window long, start int")
+    return texts.mapInArrow(find, "doc_id long, version long, window long, check long, start int")
 
 
 def passage_cuts(text: str, words: Sequence[tuple[int, int]], covered: np.ndarray) -> list[tuple[int, int]]:
@@ -110,11 +117,14 @@ def passage_cuts(text: str, words: Sequence[tuple[int, int]], covered: np.ndarra
     return cuts
 
 
-def _without_windows(documents: DataFrame, size: int) -> DataFrame:
-    """Cut the words that a window in ``starts`` covers: ``doc_id, others, n_words, n_removed, cuts, kept``."""
+def _without_windows(documents: DataFrame, size: int, skipped: np.ndarray | None = None) -> DataFrame:
+    """Cut the words that a window in ``starts`` covers: ``doc_id, others, n_words, n_removed, cuts, kept``.
+
+    Rows whose version is marked in ``skipped`` are left out.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, SLICE):
+        for batch in small_slices(batches if skipped is None else without_marked(batches, "version", skipped), SLICE):
             counts, removed, spans, texts = [], [], [], []
             for value, starts in zip(batch.column("text"), batch.column("starts")):
                 text = value.as_py()
@@ -159,8 +169,9 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Seque
 
     ``kept`` is the text without the character spans in ``cuts`` and otherwise
     unchanged, line breaks and indentation included.  Windows have ``size``
-    words and are judged on the texts as given.  A null text counts as empty.  A null id sorts before all others.  Rows that repeat an id and
-    its text are the same place and both stay.
+    words and are judged on the texts as given.  A null text counts as empty.
+    A null id sorts before all others.  Rows that repeat an id and its text
+    are the same place and both stay.
     """
     if size <= ANCHOR_WORDS:
         raise ValueError(f"a window needs more than {ANCHOR_WORDS} words")
@@ -168,21 +179,26 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Seque
     source = documents.select(
         *id_columns(), F.struct(*[F.col(c) for c in others] or [F.lit(None).cast("int").alias("none")]).alias("others")
     ).withColumn("version", F.xxhash64("text"))
-    texts = source.select(*key)
-    firsts = texts.groupBy("version").agg(F.min("doc_id").alias("first"))
-    copies = texts.join(firsts, "version").where("doc_id > first").select(*key).distinct()
+    places = cut_lineage(source.select(*key, F.xxhash64(F.lit(1), "text").alias("check"), F.octet_length("text").alias("bytes")))
+    rows, size_in_bytes = places.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    several = places.groupBy("version", "check").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copied = field_of(several, "version", field_bits(8 * rows))
     # A copy of a whole earlier text goes as a whole, and no window is ever first in it.
-    originals = source.join(copies, key, "left_anti")
-    anchors = _anchors(originals, size)
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    marked = anchors.join(repeated, "anchor").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
-    windows = _candidates(source.join(marked, key), size)
+    copies = places.join(several, ["version", "check"]).where("doc_id > first").select(*key).distinct()
+    text = source.select(*key, "text")
+    firsts = cut_lineage(only_marked(text, "version", copied).join(copies, key, "left_anti"))
+    originals = text.withColumn("checked", F.lit(False)).unionByName(firsts.withColumn("checked", F.lit(True)))
+    repeated = _repeated_anchors(originals, copied, size, field_bits(size_in_bytes // 8))
+    windows = cut_lineage(_candidates(originals, copied, repeated, size))
     place = F.struct("doc_id", "start")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first.drop("n"), "window").where(place > F.col("first")).select(*key, "start")
+    first = windows.groupBy("window", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first.drop("n"), ["window", "check"]).where(place > F.col("first")).select(*key, "start")
     whole = copies.withColumn("start", F.lit(WHOLE_TEXT))
-    starts = later.unionByName(whole).groupBy(*key).agg(F.collect_set("start").alias("starts"))
-    return _without_windows(source.join(starts, key, "left"), size).withColumn("doc_id", real_id())
+    starts = cut_lineage(later.unionByName(whole).groupBy(*key).agg(F.collect_set("start").alias("starts")))
+    touched = field_of(starts, "version", field_bits(8 * rows))
+    unchanged = _without_windows(source.withColumn("starts", F.lit(None).cast("array<int>")), size, skipped=touched)
+    changed = _without_windows(only_marked(source, "version", touched).join(starts, key, "left"), size)
+    return unchanged.unionByName(changed).withColumn("doc_id", real_id())
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,17 +19,17 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _near_hashes() -> np.ndarray:
-    return mix(np.arange(64 << 8, dtype=np.uint64))
+@lru_cache(maxsize=2)
+def _near_hashes(seed: int) -> np.ndarray:
+    return mix(np.arange(64 << 8, dtype=np.uint64), seed)
 
 
-def hashes_at(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+def hashes_at(letters: np.ndarray, places: np.ndarray, seed: int = 0) -> np.ndarray:
     """A number for each byte at each place in a word; those of the first 64 places are looked up."""
-    near = _near_hashes()
+    near = _near_hashes(seed)
     out = near.take(np.minimum(places, 63) << 8 | letters)
     far = np.flatnonzero(places >= 64)
-    out[far] = mix(places[far].astype(np.uint64) << np.uint64(8) | letters[far].astype(np.uint64))
+    out[far] = mix(places[far].astype(np.uint64) << np.uint64(8) | letters[far].astype(np.uint64), seed)
     return out
 
 
@@ -62,12 +62,12 @@ class Words:
         return mix(out, size), owner[:n] == owner[size - 1 : size - 1 + n]
 
 
-def hash_words(texts: pa.StringArray, fold_case: bool = False, letters_only: bool = False) -> Words:
+def hash_words(texts: pa.StringArray, fold_case: bool = False, letters_only: bool = False, seed: int = 0) -> Words:
     """Words are runs of bytes other than space, tab and line ends (9-13); ``fold_case`` lower-cases A-Z.
 
     With ``letters_only``, every ASCII sign that is no letter or digit separates words too.
 
-    ``texts`` must have no nulls.
+    ``texts`` must have no nulls.  Another ``seed`` gives unrelated hashes.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     if not len(texts) or offsets[-1] == offsets[0]:
@@ -86,5 +86,5 @@ def hash_words(texts: pa.StringArray, fold_case: bool = False, letters_only: boo
     firsts = np.cumsum(sizes) - sizes
     places = np.arange(sizes.sum(), dtype=np.int32)
     places -= np.repeat(firsts.astype(np.int32), sizes)
-    hashes = mix(np.add.reduceat(hashes_at(letters[data[inside]], places), firsts), 1)
+    hashes = mix(np.add.reduceat(hashes_at(letters[data[inside]], places, seed), firsts), 1)
     return Words(hashes, np.searchsorted(starts, offsets))
