@@ -12,6 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,15 +62,41 @@ def _join(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+# Tables written since the innermost ``temporary_tables`` began.
+_TEMPORARY: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary_tables", default=None)
+
+
+def cut_lineage(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
 
     Used where a result is read more than once (iterations, branches that
     prune different columns) so that its lineage is computed once, a lost
     executor does not replay it, and plans do not grow with every
     iteration.  Unlike an eager RDD checkpoint, the input is computed once.
+    A ``lasting`` table outlives :func:`temporary_tables`.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "materialized")
+    made = _TEMPORARY.get()
+    if made is not None and not lasting:
+        made.append((spark, path))
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that :func:`cut_lineage` writes in this block once it ends.
+
+    What is still needed afterwards must be written as a lasting table, and
+    nothing may read the others any more.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for spark, path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
