@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velocast.config import cut_lineage
+from velocast.config import cut_lineage, temporary_tables
 from velocast.llm.documents import id_and_text, read_documents, real_id, small_slices
 from velocast.llm.word_hashes import hash_words, mix
 from velocast.operators.components import connected_components
@@ -237,7 +237,11 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     stand alone.  A null id sorts before all others; rows that share an id
     count as one document.
     """
-    source = id_and_text(documents)
+    with temporary_tables():
+        return _grouped(id_and_text(documents), likeness)
+
+
+def _grouped(source: DataFrame, likeness: Likeness) -> DataFrame:
     described = cut_lineage(_described(source, likeness))
     classes = cut_lineage(
         described.where("n_shingles > 0").groupBy("set_hash").agg(
@@ -261,9 +265,8 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     )
     edges = same.where(F.col("src") != F.col("dst")).unionByName(links)
     labels = connected_components(described.select(F.col("doc_id").alias("id")).distinct(), edges)
-    return described.join(labels.withColumnRenamed("id", "doc_id"), "doc_id").select(
-        real_id(), "n_shingles", real_id("label").alias("component_id")
-    )
+    groups = described.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
+    return cut_lineage(groups.select(real_id(), "n_shingles", real_id("label").alias("component_id")), lasting=True)
 
 
 def one_of_each_group(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.config import cut_lineage
+from velocast.config import cut_lineage, temporary_tables
 from velocast.llm.bit_fields import field_bits, field_of, frequent_keys, is_marked, only_marked, without_marked
 from velocast.llm.documents import id_columns, read_documents, real_id, small_slices
 from velocast.llm.word_hashes import hash_words
@@ -162,6 +162,26 @@ def _without_windows(documents: DataFrame, size: int, skipped: np.ndarray | None
     )
 
 
+def _repeated_starts(text: DataFrame, size: int) -> DataFrame:
+    """``doc_id, version, starts``: for every text that repeats earlier windows, where they begin in it."""
+    key = ["doc_id", "version"]
+    places = cut_lineage(text.select(*key, F.xxhash64(F.lit(1), "text").alias("check"), F.octet_length("text").alias("bytes")))
+    rows, size_in_bytes = places.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    several = places.groupBy("version", "check").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copied = field_of(several, "version", field_bits(8 * rows))
+    # A copy of a whole earlier text goes as a whole, and no window is ever first in it.
+    copies = places.join(several, ["version", "check"]).where("doc_id > first").select(*key).distinct()
+    firsts = cut_lineage(only_marked(text, "version", copied).join(copies, key, "left_anti"))
+    originals = text.withColumn("checked", F.lit(False)).unionByName(firsts.withColumn("checked", F.lit(True)))
+    repeated = _repeated_anchors(originals, copied, size, field_bits(size_in_bytes // 8))
+    windows = cut_lineage(_candidates(originals, copied, repeated, size))
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("window", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first.drop("n"), ["window", "check"]).where(place > F.col("first")).select(*key, "start")
+    whole = copies.withColumn("start", F.lit(WHOLE_TEXT))
+    return cut_lineage(later.unionByName(whole).groupBy(*key).agg(F.collect_set("start").alias("starts")), lasting=True)
+
+
 def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Sequence[str] = ()) -> DataFrame:
     """``doc_id, others, n_words, n_removed, cuts, kept`` for every row of ``documents``.
 
@@ -179,23 +199,9 @@ def remove_repeated_passages(documents: DataFrame, size: int = 20, others: Seque
     source = documents.select(
         *id_columns(), F.struct(*[F.col(c) for c in others] or [F.lit(None).cast("int").alias("none")]).alias("others")
     ).withColumn("version", F.xxhash64("text"))
-    places = cut_lineage(source.select(*key, F.xxhash64(F.lit(1), "text").alias("check"), F.octet_length("text").alias("bytes")))
-    rows, size_in_bytes = places.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    several = places.groupBy("version", "check").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copied = field_of(several, "version", field_bits(8 * rows))
-    # A copy of a whole earlier text goes as a whole, and no window is ever first in it.
-    copies = places.join(several, ["version", "check"]).where("doc_id > first").select(*key).distinct()
-    text = source.select(*key, "text")
-    firsts = cut_lineage(only_marked(text, "version", copied).join(copies, key, "left_anti"))
-    originals = text.withColumn("checked", F.lit(False)).unionByName(firsts.withColumn("checked", F.lit(True)))
-    repeated = _repeated_anchors(originals, copied, size, field_bits(size_in_bytes // 8))
-    windows = cut_lineage(_candidates(originals, copied, repeated, size))
-    place = F.struct("doc_id", "start")
-    first = windows.groupBy("window", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first.drop("n"), ["window", "check"]).where(place > F.col("first")).select(*key, "start")
-    whole = copies.withColumn("start", F.lit(WHOLE_TEXT))
-    starts = cut_lineage(later.unionByName(whole).groupBy(*key).agg(F.collect_set("start").alias("starts")))
-    touched = field_of(starts, "version", field_bits(8 * rows))
+    with temporary_tables():
+        starts = _repeated_starts(source.select(*key, "text"), size)
+    touched = field_of(starts, "version", field_bits(8 * starts.count()))
     unchanged = _without_windows(source.withColumn("starts", F.lit(None).cast("array<int>")), size, skipped=touched)
     changed = _without_windows(only_marked(source, "version", touched).join(starts, key, "left"), size)
     return unchanged.unionByName(changed).withColumn("doc_id", real_id())
