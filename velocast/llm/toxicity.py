@@ -209,18 +209,20 @@ def train(
     return SubwordModel(logits, known, float(bias[1] - bias[0]))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_chars: int = 16_000_000) -> DataFrame:
-    """Labelled texts of any length, about ``max_rows`` and ``max_chars`` characters in all at most: ``text, toxic``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, usual_chars: int = 1200) -> DataFrame:
+    """About ``max_rows`` labelled texts of any length at most: ``text, toxic``.
 
-    This bounds what the trainer holds in memory.  Rows are taken by a hash
-    of their id, so the same table gives the same sample.
+    A text of more than ``usual_chars`` characters is taken the less often, the
+    longer it is, so long texts add no more characters to the sample than usual
+    ones.  This bounds what the trainer holds in memory.  Rows are taken by a
+    hash of their id, so the same table gives the same sample.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     rows = id_and_text(documents).where("text != ''").join(marked, "doc_id")
-    number, chars = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    share = min(1.0, max_rows / max(1, number), max_chars / max(1, chars))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) < int(share * 1_000_000)
-    return rows.where(chosen).select("text", "toxic")
+    weight = F.least(F.lit(1.0), usual_chars / F.length("text"))
+    total = rows.agg(F.sum(weight)).first()[0] or 1.0
+    place = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) / 1_000_000
+    return rows.where(place < weight * (max_rows / total)).select("text", "toxic")
 
 
 def score_documents(documents: DataFrame, model: SubwordModel) -> DataFrame:
