@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from velocast.functions.numbers import to_double
+
 # HTML entities the calendar pages use, with their characters.  &amp; is
 # decoded last so that an escaped entity stays literal text.
 ENTITIES: tuple[tuple[str, str], ...] = (
@@ -99,11 +101,11 @@ def condition(text: Column) -> Column:
 
 def degrees(text: Column) -> Column:
     """``21°`` as 21.0; text that is not a number gives null."""
-    return F.replace(text, F.lit("°"), F.lit("")).try_cast("double")
+    return to_double(F.replace(text, F.lit("°"), F.lit("")))
 
 
 def precipitation(text: Column) -> Column:
     """The text before a newline plus two tabs, its second line, without spaces, as a number."""
     head = F.get(F.split(text, "\n\t\t"), 0)
     line = F.get(F.split(head, "\n"), 1)
-    return F.replace(line, F.lit(" "), F.lit("")).try_cast("double")
+    return to_double(F.replace(line, F.lit(" "), F.lit("")))
