@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
-#: Signs such as ``½`` and ``²``, which regular expressions take for word characters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-#: Runs of letters of any alphabet.
-LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+#: Runs of letters of any alphabet, among which may be signs such as ``½`` and ``²``.
+_RUNS = re.compile(r"[^\W\d_]+")
 
 
 def letter_words(text: str) -> list[str]:
-    return LETTERS.findall(text.lower())
+    """The runs of letters of the lower-cased text."""
+    runs = _RUNS.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
 
 
 class WordValues(dict):
