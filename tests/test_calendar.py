@@ -180,11 +180,14 @@ def test_condition_frequency_shares_sum_to_one(spark, sf_dir):
     assert all(abs(v - 1) < 1e-9 for v in per.values())
 
 
-def test_lookalike_markup_is_ignored(spark):
-    from pyspark.sql import functions as F
-
+def _day_texts(spark, pages):
     from velocast.functions import html as H
 
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string")
+    return [r.t for r in df.select("i", H.day_texts("html").alias("t")).orderBy("i").collect()]
+
+
+def test_lookalike_markup_is_ignored(spark):
     # Made-up page fragment: a commented row, a script string, an extra class token,
     # a colspan=1 cell, single quotes and an entity degree sign.
     page = (
@@ -195,7 +198,53 @@ def test_lookalike_markup_is_ignored(spark):
         "<td class='show-for-large-up'>\n  Rain\n  </td>"
         "<td colspan='2' class='values highLow'><span class='high'><span class='wx-value'>21&deg;</span></span></td>"
     )
-    df = spark.createDataFrame([(page,)], "html string").select(H.strip_inert(F.col("html")).alias("h"))
-    row = df.select(H.condition_texts(F.col("h")).alias("c"), H.high_low_texts(F.col("h"), "high").alias("hi")).first()
-    assert row.c == ["\n  Rain\n  "]
-    assert row.hi == ["21°"]
+    (texts,) = _day_texts(spark, [page])
+    assert texts.conditions == ["\n  Rain\n  "]
+    assert texts.highs == ["21°"]
+
+
+HIGH_LOW = '<td class="values highLow" colspan="2">'
+PRECIP = '<td class="values precip" colspan="2">'
+
+# Made-up markup around day values, with the lists (conditions, highs, lows, precipitation) it must give.
+NESTED = {
+    "text after a child": ('<td class="show-for-large-up">a<b>x</b>c</td>', (["a", "c"], [], [], [])),
+    "named and numbered characters": ('<td class="show-for-large-up">&eacute;t&#233; &amp;lt;</td>', (["été &lt;"], [], [], [])),
+    "comment and script inside a text": (
+        '<td class="show-for-large-up">a<!-- <td> -->b<script>x("</td>")</script>c</td>',
+        (["abc"], [], [], []),
+    ),
+    "span not directly inside": (
+        f'{HIGH_LOW}<b><span class="high"><span class="wx-value">1</span></span></b>'
+        f'<span class="high"><b><span class="wx-value">2</span></b></span></td>{PRECIP}<b><span class="wx-value">3</span></b></td>',
+        ([], [], [], []),
+    ),
+    "span after a sibling": (
+        f'{HIGH_LOW}<i>max</i><span class="high"><i>x</i> <span class="wx-value">1</span></span>'
+        f'<br><span class="low"><img src="x"><span class="wx-value">2</span></span></td>',
+        ([], ["1"], ["2"], []),
+    ),
+    "table inside a cell": (
+        f'{HIGH_LOW}<table><tr><td>x</td></tr></table><span class="low"><span class="wx-value">4</span></span></td>',
+        ([], [], ["4"], []),
+    ),
+    "class in another case": ('<td class="Values Precip" colspan="2"><span class="wx-value">1</span></td>', ([], [], [], [])),
+    "tags in upper case": (f'{PRECIP.replace("td", "TD")}<SPAN CLASS="wx-value">1</SPAN></TD>', ([], [], [], ["1"])),
+    "missing end tags": (
+        '<table><tr><td class="show-for-large-up">a<td>b<tr><td class="show-for-large-up">c</table>d',
+        (["a", "c"], [], [], []),
+    ),
+    "stray end tag": ('<div><td class="show-for-large-up">a</div>b</td></div>', (["a", "b"], [], [], [])),
+    "text cut off": ('<td class="show-for-large-up">a &amp; b', (["a & b"], [], [], [])),
+    "empty page": ("", ([], [], [], [])),
+}
+
+
+def test_nested_markup_is_followed(spark):
+    got = _day_texts(spark, [page for page, _ in NESTED.values()])
+    assert {name: tuple(t) for name, t in zip(NESTED, got)} == {name: want for name, (_, want) in NESTED.items()}
+
+
+def test_missing_page_has_no_lists(spark):
+    (texts,) = _day_texts(spark, [None])
+    assert tuple(texts) == (None, None, None, None)

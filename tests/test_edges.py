@@ -137,6 +137,21 @@ def test_semicolon_csv_files_by_own_header(spark, tmp_path):
     assert got == [("07149", "20160801000000", "290.1"), ("07149", "20160901000000", "291.5"), ("07150", "20160801030000", "mq")]
 
 
+def test_semicolon_csv_reads_each_layout_once(spark, tmp_path):
+    # Made-up files: five in one column order, three in another, one with a column of its own, one empty.
+    headers = ["a;b"] * 5 + ["b;a"] * 3 + ["a;c"]
+    paths = []
+    for i, header in enumerate(headers):
+        path = tmp_path / f"part {i}.csv"
+        path.write_text(f"{header}\n" + ";".join(f"{c}{i}" for c in header.split(";")) + "\n")
+        paths.append(str(path))
+    (tmp_path / "empty.csv").write_text("")
+    df = files.read_semicolon_csv(spark, [*paths, str(tmp_path / "empty.csv")])
+    want = {(f"a{i}", f"b{i}" if "b" in h else None, f"c{i}" if "c" in h else None) for i, h in enumerate(headers)}
+    assert {(r.a, r.b, r.c) for r in df.collect()} == want
+    assert df._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 3
+
+
 def test_station_with_changed_capacity_has_two_location_rows(spark):
     from velocast.plans.snapshots import station_locations_table
 

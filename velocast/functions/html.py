@@ -1,92 +1,114 @@
-"""Extract the daily values of a monthly weather-calendar page with JVM regular expressions.
+"""Extract the daily values of a monthly weather-calendar page.
 
-Whole pages are processed as text inside the executors: comments and
-scripts are removed first (markup there is not part of the page), cells
-are found by exact attribute values written with either quote style, and
-values are taken from the spans directly inside them, in document order.
-Entities in the extracted text are decoded.  No page is parsed in Python.
+Whether a text counts depends on the elements around it, which patterns
+cannot follow through nested markup.  Each page is therefore read once by
+the standard library's HTML parser, in Arrow batches on the executors,
+while the open elements are tracked.  The texts found are then turned into
+values by column expressions.
 """
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from velocast.functions.numbers import to_double
 
-# HTML entities the calendar pages use, with their characters.  &amp; is
-# decoded last so that an escaped entity stays literal text.
-ENTITIES: tuple[tuple[str, str], ...] = (
-    ("&deg;", "°"),
-    ("&#176;", "°"),
-    ("&nbsp;", " "),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&amp;", "&"),
-)
-
-
-def _attr(name: str, value: str) -> str:
-    """An attribute with exactly this value, in double or single quotes."""
-    return rf"""\s{name}\s*=\s*(?:"{value}"|'{value}')"""
-
-
-def _open_tag(tag: str, **attrs: str) -> str:
-    looks = "".join(rf"(?=[^>]*{_attr(k, v)})" for k, v in attrs.items())
-    return rf"<{tag}{looks}[^>]*>"
-
-
-def strip_inert(html: Column) -> Column:
-    """Remove comments and script elements, whose markup is not part of the page."""
-    no_comments = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
-    return F.regexp_replace(no_comments, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
-
-
-def decode_entities(text: Column) -> Column:
-    out = text
-    for entity, char in ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
-
-
-def cell_contents(html: Column, cls: str, colspan: str | None = None) -> Column:
-    """Inner markup of every ``td`` whose class is exactly ``cls`` (and colspan, if given)."""
-    attrs = {"class": cls}
-    if colspan is not None:
-        attrs["colspan"] = colspan
-    pattern = "(?is)" + _open_tag("td", **attrs) + r"(.*?)</td\s*>"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
-
-
-def condition_texts(html: Column) -> Column:
-    """Direct text of each ``td`` of class exactly ``show-for-large-up``."""
-    pattern = "(?is)" + _open_tag("td", **{"class": "show-for-large-up"}) + r"([^<]*)"
-    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1), decode_entities)
-
-
-def _values_in(cells: Column, pattern: str) -> Column:
-    found = F.transform(cells, lambda c: F.regexp_extract_all(c, F.lit(pattern), 1))
-    return F.transform(F.flatten(found), decode_entities)
-
-
-def high_low_texts(html: Column, which: str) -> Column:
-    """Text of ``span.wx-value`` directly inside ``span.<which>`` directly inside a highLow cell."""
-    cells = cell_contents(html, "values highLow", colspan="2")
-    pattern = (
-        "(?is)" + _open_tag("span", **{"class": which}) + r"\s*" + _open_tag("span", **{"class": "wx-value"})
-        + r"([^<]*)</span"
-    )
-    return _values_in(cells, pattern)
-
-
-def precipitation_texts(html: Column) -> Column:
-    """Text of ``span.wx-value`` directly inside a precipitation cell."""
-    cells = cell_contents(html, "values precip", colspan="2")
-    pattern = "(?is)" + _open_tag("span", **{"class": "wx-value"}) + r"([^<]*)</span"
-    return _values_in(cells, pattern)
+# Elements that never hold text.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements whose content is not text of the page.
+INERT = {"script", "style"}
+# Table elements that close an open cell or row although its end tag is missing.
+IMPLIED_ENDS = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+TABLE_PARTS = {"td", "th", "tr", "thead", "tbody", "tfoot", "table"}
+
+VALUE = ("span", "wx-value")
+
+
+class CalendarReader(HTMLParser):
+    """Collects the four day lists of one page, in document order.
+
+    An item is an unbroken text directly inside its element; a child
+    element ends it, a comment or script does not.  Character references
+    are decoded.  Classes and colspans must match exactly.
+    """
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.conditions: list[str] = []
+        self.highs: list[str] = []
+        self.lows: list[str] = []
+        self.precipitation: list[str] = []
+        self._open: list[tuple[str, str | None, str | None]] = []
+        self._text: list[str] = []
+
+    def read(self, page: str) -> tuple[list[str], list[str], list[str], list[str]]:
+        self.feed(page)
+        self.close()
+        self._end_text()
+        return self.conditions, self.highs, self.lows, self.precipitation
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in INERT:
+            self._end_text()
+        if tag in IMPLIED_ENDS:
+            self._close_element(IMPLIED_ENDS[tag], within={"table"})
+        if tag not in VOID:
+            first = dict(reversed(attrs))  # of a repeated attribute, the first counts
+            self._open.append((tag, first.get("class"), first.get("colspan")))
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag not in INERT:
+            self._end_text()
+        self._close_element({tag}, within={"table"} if tag in TABLE_PARTS else {"td", "th", "table"})
+
+    def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] not in INERT:
+            self._text.append(data)
+
+    def _close_element(self, tags: set[str], within: set[str]) -> None:
+        """Close the innermost open element of these tags, unless one of ``within`` lies between."""
+        for depth in reversed(range(len(self._open))):
+            if self._open[depth][0] in tags:
+                del self._open[depth:]
+                return
+            if self._open[depth][0] in within:
+                return
+
+    def _end_text(self) -> None:
+        if not self._text:
+            return
+        items = self._list_here()
+        if items is not None:
+            items.append("".join(self._text))
+        self._text.clear()
+
+    def _list_here(self) -> list[str] | None:
+        """The list that a text directly inside the innermost open element belongs to."""
+        element = self._open[-1][:2]
+        if element == ("td", "show-for-large-up"):
+            return self.conditions
+        if element != VALUE:
+            return None
+        if self._open[-2:-1] == [("td", "values precip", "2")]:
+            return self.precipitation
+        if self._open[-3:-2] == [("td", "values highLow", "2")]:
+            return {("span", "high"): self.highs, ("span", "low"): self.lows}.get(self._open[-2][:2])
+        return None
+
+
+LISTS = ("conditions", "highs", "lows", "precipitation")
+
+
+@F.pandas_udf(StructType([StructField(name, ArrayType(StringType())) for name in LISTS]))
+def day_texts(html: pd.Series) -> pd.DataFrame:
+    """The four day lists of each page, alternates included; a null page gives null lists."""
+    lists = [(None,) * 4 if page is None else CalendarReader().read(page) for page in html]
+    return pd.DataFrame(lists, columns=list(LISTS))
 
 
 def every_other(values: Column) -> Column:

@@ -2,8 +2,8 @@
 
 A page's URL names its airport (``/airport/<CODE>/``), its month
 (``/<yyyy>/<m>/``) and the weather station it belongs to (``reqdb.wmo``).
-Pages are extracted one row at a time with column expressions, so work
-spreads with the number of pages and never meets in one task.
+Pages are read where they are scanned, so work spreads with the number of
+pages and never meets in one task.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ PERIOD = ("2016-08-01", "2016-10-31")
 
 def page_lists(pages: DataFrame) -> DataFrame:
     """Per page: the four value lists (conditions, highs, lows, precipitation), alternates kept."""
-    body = H.strip_inert(F.col("html"))
-    return pages.select(
-        "*",
-        H.condition_texts(body).alias("_c"),
-        H.every_other(H.high_low_texts(body, "high")).alias("_h"),
-        H.every_other(H.high_low_texts(body, "low")).alias("_l"),
-        H.every_other(H.precipitation_texts(body)).alias("_p"),
+    texts = pages.withColumn("_texts", H.day_texts("html"))
+    return texts.select(
+        *pages.columns,
+        F.col("_texts.conditions").alias("_c"),
+        H.every_other(F.col("_texts.highs")).alias("_h"),
+        H.every_other(F.col("_texts.lows")).alias("_l"),
+        H.every_other(F.col("_texts.precipitation")).alias("_p"),
     )
 
 

@@ -7,7 +7,11 @@ coalesces a small result to one part.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options that make a semicolon CSV round-trip exactly: quotes are escaped
@@ -70,21 +74,40 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     return reader.option("mode", "PERMISSIVE").json(path)
 
 
+def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file_name`` and ``header``: the first line of every file that is not blank, found in one pass over them all."""
+    # Row ids grow within a task, and one task reads a file's first block from its start.
+    first_blocks = (
+        spark.read.text(paths)
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    return first_blocks.groupBy(F.col("file_path").alias("file_name")).agg(F.min_by("value", "_row").alias("header"))
+
+
 def read_semicolon_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read ``;``-separated files, each by its own header, every value as text.
 
-    Files are read one layout at a time and combined by column name (a
-    column a file lacks is null), so files whose headers list the columns
-    in different orders never have their values swapped.  Values keep
-    leading zeros; a trailing ``;`` adds no column; lines repeating the
-    header anywhere in a file are dropped.  Tables of lines, as produced by
-    an ingestion step, are read with
+    Files with the same header line are read together, so there is one scan
+    per layout however many files there are, and layouts are combined by
+    column name (a column a layout lacks is null): files that list their
+    columns in different orders never have their values swapped.  Values
+    keep leading zeros; a trailing ``;`` adds no column; lines repeating the
+    header anywhere in a file are dropped; empty files give no rows.
+    ``file_name`` is the full path of each row's file.  Tables of lines, as
+    produced by an ingestion step, are read with
     :func:`velocast.sources.observations.parse_observation_lines` instead.
     """
-    from pyspark.sql import functions as F
-
+    layouts = (
+        file_headers(spark, paths)
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+        .orderBy(F.col("files")[0])
+        .collect()
+    )
     frames = []
-    for path in paths:
+    for header, names in layouts:
         df = (
             spark.read.option("sep", ";")
             .option("header", "true")
@@ -95,15 +118,14 @@ def read_semicolon_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .csv(path)
+            .csv([unquote(name) for name in names])
         )
         named = [c for c in df.columns if not (c.startswith("_c") and c[2:].isdigit())]
-        df = df.select(*[F.col(f"`{c}`") for c in named])
         repeated = F.lit(True)
         for c in named:
             repeated = repeated & F.col(f"`{c}`").eqNullSafe(F.lit(c))
-        frames.append(df.where(~repeated).withColumn("file_name", F.lit(path)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+        file_name = F.col("_metadata.file_path").alias("file_name")
+        frames.append(df.where(~repeated).select(*[F.col(f"`{c}`") for c in named], file_name))
+    if not frames:
+        return spark.createDataFrame([], "file_name string")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
