@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from comparing import assert_same_rows
 
@@ -74,3 +76,26 @@ def test_nearest_valid_matches_plain_windows_with_tiny_chunks(spark):
     )
     cols = ["k", "t", "v", "b", "a"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_merged_history_keeps_only_real_changes(spark):
+    from velocast.plans.history import merge_history
+
+    def versions(*rows):
+        schema = "contract_name string, number long, name string, bike_stands long, lat double, lng double, valid_from timestamp_ntz"
+        return spark.createDataFrame(
+            [("Paris", 1, "S", stands, None, 2.0, dt.datetime(2016, 8, day)) for day, stands in rows], schema
+        )
+
+    def starts(history):
+        rows = history.orderBy("version").collect()
+        assert [r.version for r in rows] == list(range(1, len(rows) + 1))
+        assert [r.valid_to for r in rows] == [r.valid_from for r in rows[1:]] + [None]
+        return [(r.valid_from.day, r.bike_stands) for r in rows]
+
+    first = merge_history(None, versions((5, 20), (9, 25), (12, 20)))
+    assert starts(first) == [(5, 20), (9, 25), (12, 20)]
+    # Late snapshots show that the first and the second version began earlier.
+    late = merge_history(first, versions((3, 20), (8, 25)))
+    assert starts(late) == [(3, 20), (8, 25), (12, 20)]
+    assert starts(merge_history(late, versions((3, 20), (8, 25)))) == [(3, 20), (8, 25), (12, 20)]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from comparing import assert_same_rows
 
 from velocast.plans import merges as M
@@ -32,3 +33,20 @@ def test_restart_after_uncommitted_batch(spark, sf_dir, tmp_path):
     assert ledger.read_committed(spark, table) is None
     got = M.incremental_snapshot_merge(spark, sf_dir, table=table)
     assert got.count() == got.select("_id").distinct().count()
+
+
+def test_only_a_missing_commit_folder_is_an_empty_table(spark, tmp_path):
+    from velocast.sources import ledger
+
+    table = str(tmp_path / "table")
+    assert ledger.committed_batches(spark, table) == []
+    # Made-up leftovers: a first commit that failed before its marker was written, then a damaged marker.
+    marker = tmp_path / "table" / "_commits" / "batch_id=0" / "attempt=afailed"
+    (marker / "_temporary").mkdir(parents=True)
+    assert ledger.committed_batches(spark, table) == []
+    ledger.write_batch(spark.range(3), table, 0)
+    assert ledger.committed_batches(spark, table) == [0]
+    assert ledger.read_committed(spark, table).count() == 3
+    (marker / "part-0.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        ledger.write_batch(spark.range(3), table, 1)

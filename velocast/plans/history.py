@@ -128,8 +128,9 @@ def merge_history(current: DataFrame | None, versions: DataFrame) -> DataFrame:
     """Merge new versions into a history table keyed by (contract_name, number, valid_from).
 
     A version already present keeps one row; the open version of a station
-    is closed when a newer one starts.  Merging the same input twice gives
-    the same table.
+    is closed when a newer one starts.  When late snapshots show that a
+    version began earlier, its old start is no change any more and goes.
+    Merging the same input twice gives the same table.
     """
     cols = [*STATION_KEY, *VERSION_FIELDS, "valid_from"]
     incoming = versions.select(*cols)
@@ -137,7 +138,11 @@ def merge_history(current: DataFrame | None, versions: DataFrame) -> DataFrame:
     unique = merged.groupBy(*STATION_KEY, "valid_from").agg(
         F.min(F.struct(*VERSION_FIELDS)).alias("_v")
     ).select(*STATION_KEY, *[F.col(f"_v.{f}").alias(f) for f in VERSION_FIELDS], "valid_from")
-    return close_versions(unique)
+    if current is None:
+        return close_versions(unique)
+    values = F.struct(*VERSION_FIELDS)
+    before = F.lag(values).over(Window.partitionBy(*STATION_KEY).orderBy("valid_from"))
+    return close_versions(unique.withColumn("_same", before.eqNullSafe(values)).where(~F.col("_same")))
 
 
 def station_attribute_history(spark: SparkSession, data_dir: str, history_table: str | None = None) -> DataFrame:

@@ -33,10 +33,14 @@ def _commits(table: str) -> str:
 def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     """The committed attempt of every batch (the least one if a batch was committed twice)."""
     try:
-        marks = spark.read.parquet(_commits(table))
-    except AnalysisException:
+        # With a given schema, a folder left by a first commit that failed reads as no commits.
+        marks = spark.read.schema(f"{BATCH} long, {ATTEMPT} string").parquet(_commits(table))
+    except AnalysisException as error:
+        # Any other error must not pass for an empty table, or every batch would be written again.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
-    rows = marks.groupBy(BATCH).agg(F.min(F.col(ATTEMPT).cast("string")).alias(ATTEMPT)).collect()
+    rows = marks.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT)).collect()
     return {int(r[BATCH]): r[ATTEMPT] for r in rows}
 
 
