@@ -223,6 +223,19 @@ def test_search_equals_scoring_every_document(documents, empty, rows):
     assert search.search(empty, empty).count() == 0
 
 
+def test_search_ranks_ties_by_id_in_blocks_of_any_size(spark):
+    # Made-up texts: equal scores come from copies, and one query is longer than a block of queries.
+    texts = {7: "red fox", 3: "red fox", 5: "red fox", 1: "blue whale", 9: "red fox " * 50, 4: None, 2: ""}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {
+        size: [tuple(r) for r in search.search(documents, documents, k=3, bytes_at_once=size).orderBy("query_id", "rank").collect()]
+        for size in (16, 1 << 20)
+    }
+    assert found[16] == found[1 << 20]
+    assert [(q, rank, doc) for q, rank, doc, _ in found[16] if q in (1, 3)] == [(1, 1, 1), (3, 1, 9), (3, 2, 3), (3, 3, 5)]
+    assert {q for q, *_ in found[16]} == {1, 3, 5, 7, 9}
+
+
 def test_mixing_uses_every_document_and_evens_out_sources(spark, empty):
     rows = [(i, "word " * 10, "aa", "large" if i % 10 else "small", 0, "") for i in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), evenness=0.8).groupBy("source").agg(
