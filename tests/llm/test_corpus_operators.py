@@ -311,6 +311,19 @@ def test_long_texts_are_in_the_labelled_sample(spark):
     assert toxicity.labelled_sample(documents, labels).agg(F.max(F.length("text"))).first()[0] == 500_000
 
 
+def test_labelled_texts_are_not_shuffled(spark):
+    documents = spark.createDataFrame([(i % 5, f"word {i}") for i in range(10)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = toxicity.labelled_sample(documents, labels)
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(tuple, sample.collect())) == sorted((f"word {i}", i % 5 % 2) for i in range(10) if i % 5 < 4)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_words_with_the_same_letters_in_another_order_have_other_hashes():
     # Two words of 1024 letters that a polynomial hash modulo a power of two can't tell apart.
     odd = [bin(i).count("1") % 2 for i in range(1024)]

@@ -242,12 +242,16 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def _grouped(source: DataFrame, likeness: Likeness) -> DataFrame:
-    described = cut_lineage(_described(source, likeness))
-    classes = cut_lineage(
-        described.where("n_shingles > 0").groupBy("set_hash").agg(
-            F.min("doc_id").alias("first"), *[F.any_value(c).alias(c) for c in ("keys", "n_shingles", "parity")]
+    # The keys take more room than all else; their table is gone before they are dealt out.
+    with temporary_tables():
+        every = cut_lineage(_described(source, likeness))
+        described = cut_lineage(every.select("doc_id", "n_shingles", "set_hash"), lasting=True)
+        classes = cut_lineage(
+            every.where("n_shingles > 0").groupBy("set_hash").agg(
+                F.min("doc_id").alias("first"), *[F.any_value(c).alias(c) for c in ("keys", "n_shingles", "parity")]
+            ),
+            lasting=True,
         )
-    )
     members = cut_lineage(
         classes.select(F.col("first").alias("doc_id"), F.explode("keys").alias("key"))
         .withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1")

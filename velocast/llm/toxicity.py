@@ -18,6 +18,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.config import cut_lineage
 from velocast.llm.documents import id_and_text, read_documents, real_id, small_slices
 from velocast.llm.word_hashes import Words, mix
 from velocast.llm.words import letter_words
@@ -215,14 +216,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 600
     A text of more than ``usual_chars`` characters is taken the less often, the
     longer it is, so long texts add no more characters to the sample than usual
     ones.  This bounds what the trainer holds in memory.  Rows are taken by a
-    hash of their id, so the same table gives the same sample.
+    hash of their id, so the same table gives the same sample.  The choice is
+    made on ids and weights alone; texts are then read in place for the ids
+    taken, and never shuffled.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = id_and_text(documents).where("text != ''").join(marked, "doc_id")
-    weight = F.least(F.lit(1.0), usual_chars / F.length("text"))
-    total = rows.agg(F.sum(weight)).first()[0] or 1.0
+    rows = id_and_text(documents).where("text != ''").withColumn("weight", F.least(F.lit(1.0), usual_chars / F.length("text")))
+    weights = cut_lineage(rows.select("doc_id", "weight").join(marked, "doc_id"))
+    total = weights.agg(F.sum("weight")).first()[0] or 1.0
     place = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) / 1_000_000
-    return rows.where(place < weight * (max_rows / total)).select("text", "toxic")
+    taken = place < F.col("weight") * (max_rows / total)
+    ids = weights.where(taken).select("doc_id", "toxic").distinct()
+    return rows.where(taken).join(F.broadcast(ids), "doc_id").select("text", "toxic")
 
 
 def score_documents(documents: DataFrame, model: SubwordModel) -> DataFrame:
