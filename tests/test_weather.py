@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 from comparing import assert_same_rows
+from pyspark.sql import functions as F
 
 from velocast.plans import weather as W
 from velocast.plans import weather_sql as Q
@@ -57,3 +58,20 @@ def test_files_combine_by_name_and_drop_repeated_headers(spark):
         ("f1", 2, "1", "2", "3"), ("f1", 4, "4", "5", None),
         ("f2", 2, "10", None, "30"), ("f2", 3, "08", None, "07"),
     ]
+
+
+def test_a_delivery_is_parsed_once(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def station(n):
+        parsed.add(1)
+        return str(n % 3)
+
+    typed = spark.range(12).select(
+        F.udf(station)("id").alias("numer_sta"), F.lit("2016-08-01").cast("date").alias("date"),
+        *[F.col("id").cast("double").alias(m) for m in W.MEASURES],
+    )
+    W.upsert_daily_means(typed, f"{tmp_path}/detail", f"{tmp_path}/daily", 0)
+    means = W.current_daily_means(spark, f"{tmp_path}/daily").select("numer_sta", "avg_ff").collect()
+    assert sorted(map(tuple, means)) == [("0", 4.5), ("1", 5.5), ("2", 6.5)]
+    assert parsed.value == 12

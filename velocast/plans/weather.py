@@ -203,10 +203,10 @@ def upsert_daily_means(typed: DataFrame, detail_table: str, daily_table: str, ba
     spark = typed.sparkSession
     if batch_id in ledger.committed_batches(spark, daily_table):
         return
-    rows = typed.where(F.col("date").isNotNull())
-    ledger.write_batch(rows, detail_table, batch_id)
-    touched = rows.select("numer_sta", "date").distinct()
+    ledger.write_batch(typed.where(F.col("date").isNotNull()), detail_table, batch_id)
     detail = ledger.read_committed(spark, detail_table)
+    # Read from the saved rows, so that a delivery is parsed only once.
+    touched = detail.where(F.col(ledger.BATCH) == batch_id).select("numer_sta", "date").distinct()
     relevant = detail.join(
         touched,
         on=[detail["numer_sta"].eqNullSafe(touched["numer_sta"]), detail["date"] == touched["date"]],

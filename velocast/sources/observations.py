@@ -71,16 +71,15 @@ def parse_observation_lines(lines: DataFrame, columns: list[str] | None = None)
     """Named text columns for every non-header line: ``file_name, line_no`` then the fields."""
     if columns is None:
         columns = merged_columns(header_layouts(lines))
+    # Places are looked up once per file, not once per line; a column that the file lacks has none.
+    places = F.array(*[F.nullif(F.array_position("_names", name), F.lit(0)).cast("int") - 1 for name in columns])
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", F.col("line").alias("_header"), split_fields(F.col("line")).alias("_names")
-    ).dropDuplicates(["file_name"])
+    ).dropDuplicates(["file_name"]).select("file_name", "_header", places.alias("_places"))
     body = lines.select("file_name", "line_no", "line")
     joined = join_small(body, headers, on=["file_name"])
     kept = joined.where(F.col("line") != F.col("_header"))
     fields = split_fields(F.col("line"))
-    named = kept.select("file_name", "line_no", "_names", fields.alias("_fields"))
-    out = [F.col("file_name"), F.col("line_no")]
-    for name in columns:
-        pos = F.array_position(F.col("_names"), F.lit(name))
-        out.append(F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int"))).alias(name))
-    return named.select(*out)
+    named = kept.select("file_name", "line_no", "_places", fields.alias("_fields"))
+    values = [F.get("_fields", F.get("_places", i)).alias(name) for i, name in enumerate(columns)]
+    return named.select("file_name", "line_no", *values)
