@@ -75,3 +75,15 @@ def test_a_delivery_is_parsed_once(spark, tmp_path):
     means = W.current_daily_means(spark, f"{tmp_path}/daily").select("numer_sta", "avg_ff").collect()
     assert sorted(map(tuple, means)) == [("0", 4.5), ("1", 5.5), ("2", 6.5)]
     assert parsed.value == 12
+
+
+def test_deliveries_of_a_day_add_up_to_its_means(spark, tmp_path):
+    detail, daily = f"{tmp_path}/detail", f"{tmp_path}/daily"
+    day = F.lit("2016-08-01").cast("date").alias("date")
+    for batch, winds in enumerate([[1.0, 2.0, None], [None], [6.0]]):
+        rows = spark.createDataFrame([(w,) for w in winds], "ff double")
+        others = [F.lit(None).cast("double").alias(m) for m in W.MEASURES if m != "ff"]
+        W.upsert_daily_means(rows.select(F.lit("07149").alias("numer_sta"), day, "ff", *others), detail, daily, batch)
+        assert W.ledger.read_batch(spark, detail, batch).count() == len(winds)
+    got = W.current_daily_means(spark, daily).select("avg_ff", "avg_temperature", "observations").collect()
+    assert list(map(tuple, got)) == [(3.0, None, 5)]

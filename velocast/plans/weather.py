@@ -194,38 +194,36 @@ def observation_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_daily_means(typed: DataFrame, detail_table: str, daily_table: str, batch_id: int) -> None:
-    """Append one delivery's typed rows and upsert the (station, date) keys it touched.
+    """Append one delivery's typed rows and merge them into the (station, date) keys that they touch.
 
-    The touched keys are recomputed from every row delivered so far, never
-    from the new rows alone.  Both tables commit per batch, so repeating a
-    batch after a failure changes nothing.
+    The daily table holds each delivery's own sums and counts of a key.  They
+    add up to those of all rows delivered so far, so no delivery reads
+    earlier ones again.  Both tables commit per batch, so repeating a batch
+    after a failure changes nothing.
     """
     spark = typed.sparkSession
     if batch_id in ledger.committed_batches(spark, daily_table):
         return
     ledger.write_batch(typed.where(F.col("date").isNotNull()), detail_table, batch_id)
-    detail = ledger.read_committed(spark, detail_table)
     # Read from the saved rows, so that a delivery is parsed only once.
-    touched = detail.where(F.col(ledger.BATCH) == batch_id).select("numer_sta", "date").distinct()
-    relevant = detail.join(
-        touched,
-        on=[detail["numer_sta"].eqNullSafe(touched["numer_sta"]), detail["date"] == touched["date"]],
-        how="left_semi",
-    )
-    ledger.write_batch(daily_means(relevant, ("numer_sta",), count=True), daily_table, batch_id)
+    saved = ledger.read_batch(spark, detail_table, batch_id)
+    sums = [f(m).alias(f"{name}_{m}") for m in MEASURES for f, name in ((F.sum, "sum"), (F.count, "count"))]
+    ledger.write_batch(saved.groupBy("numer_sta", "date").agg(*sums, F.count(F.lit(1)).alias("observations")), daily_table, batch_id)
 
 
 def current_daily_means(spark: SparkSession, daily_table: str) -> DataFrame:
-    """The upserted daily table: the latest version of every (station, date)."""
-    return ledger.latest_per_key(ledger.read_committed(spark, daily_table), ["numer_sta", "date"])
+    """The upserted daily table: for every (station, date), the means of all rows delivered so far."""
+    means = [(F.sum(f"sum_{m}") / F.nullif(F.sum(f"count_{m}"), F.lit(0))).alias(f"avg_{m}") for m in MEASURES]
+    merged = ledger.read_committed(spark, daily_table).groupBy("numer_sta", "date")
+    return merged.agg(*means, F.sum("observations").alias("observations"))
 
 
 def daily_summary_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Maintain the per-station daily table as monthly files arrive, one delivery per file in name order.
 
-    Each delivery appends its typed lines to a detail table, then
-    recomputes only the (station, date) keys it touched from all lines
-    delivered so far and upserts them; a re-run or a restart leaves the
+    Each delivery appends its typed lines to a detail table and merges them
+    into the (station, date) keys that they touch, whose means are always
+    those of all lines delivered so far; a re-run or a restart leaves the
     same tables.
     """
     from velocast.sources.observations import header_layouts, merged_columns

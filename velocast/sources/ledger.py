@@ -66,6 +66,12 @@ def read_committed(spark: SparkSession, table: str, schema: StructType | None =
     return df.where(chosen).drop(ATTEMPT)
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """The rows of one committed batch; files of other batches are not even listed."""
+    attempt = committed_attempts(spark, table)[batch_id]
+    return spark.read.parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch to a new attempt folder and commit it; a committed batch is left as it is."""
     spark = df.sparkSession
