@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -339,3 +340,14 @@ def test_languages_of_held_out_documents(spark):
     assert right.agg(F.avg(right.columns[0])).first()[0] > 0.9
     none = language.predict_languages(spark.createDataFrame([(1, None), (2, "12 !"), (3, "½ ²"), (4, "")], "doc_id long, text string"), model)
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
+
+
+def test_scoring_holds_the_words_of_few_texts_at_a_time():
+    model = toxicity.SubwordModel(np.zeros(64, np.float32), np.ones(64, bool), 0.0)
+    texts = pa.array(["some words again " * 300] * 800)
+    tracemalloc.start()
+    try:
+        assert len(toxicity.Scorer(model).of(texts)) == 800
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()

@@ -25,6 +25,10 @@ from velocast.llm.words import letter_words
 from velocast.sources.tables import read_table
 
 
+#: Bytes of text whose words a scorer holds at a time; as separate strings they take some ten times as much.
+SLICE_BYTES = 500_000
+
+
 @dataclass(frozen=True)
 class SubwordModel:
     """What scoring needs: the toxic minus the clean logit of each n-gram bucket, and the bias.
@@ -61,7 +65,7 @@ class Scorer:
         """One score per text; a null text counts as empty."""
         scores = []
         whole = pa.record_batch([pa.compute.fill_null(texts, "")], ["text"])
-        for part in small_slices(iter([whole])):
+        for part in small_slices(iter([whole]), SLICE_BYTES):
             words = [letter_words(t) for t in part.column("text").to_pylist()]
             if len(self._values) > self._max_words:
                 self._values.clear()
