@@ -207,6 +207,28 @@ def test_only_repeated_passages_are_cut_out_of_a_text(spark):
         assert text == found[doc_id]["kept"]
 
 
+def test_recurring_phrases_alone_do_not_put_windows_into_the_shuffle(spark, monkeypatch):
+    # Made-up phrases of ten words in ever new orders: phrases recur, windows of 20 words do only in the last two texts.
+    rng = random.Random(2)
+    phrases = [" ".join(f"w{i}x{k}" for k in range(10)) for i in range(200)]
+    texts = [" ".join(f"{p} n{i}y{k}" for k, p in enumerate(rng.sample(phrases, 6))) for i in range(100)]
+    texts += [f"{texts[0]} end", f"{texts[0]} stop"]
+    written = []
+
+    def counted(rows, *args, cut=repeated_passages.cut_lineage, **options):
+        table = cut(rows, *args, **options)
+        if "window" in table.columns:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_passages, "cut_lineage", counted)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["n_removed"] for r in repeated_passages.remove_repeated_passages(documents).collect()}
+    assert {k: n for k, n in kept.items() if n} == {100: 66, 101: 66}
+    repeated = 3 * (66 - 19)
+    assert len(written) == 1 and repeated <= written[0] < 2 * repeated
+
+
 def test_search_equals_scoring_every_document(documents, empty, rows):
     counts = {r[0]: Counter(re.findall(r"[^\W_]+", (r[1] or "").lower())) for r in rows}
     holding = Counter(w for c in counts.values() for w in c)

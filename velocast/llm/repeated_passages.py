@@ -7,7 +7,9 @@ with a smaller id, or earlier in the same one.
 Hashing and shuffling every window would move several times the corpus.
 Each window is therefore first represented by its *anchor*, the least hash
 among its short word sequences; neighbouring windows mostly share it.  Only
-windows whose anchor occurs more than once can repeat, and only they are
+windows whose anchor occurs more than once can repeat.  Short sequences recur
+far more often than whole windows, so the hashes of those windows are counted
+next, in a field of bits, and only the ones that may occur more than once are
 grouped by their whole content.  The grouping combines counts and first
 places before the shuffle, so a passage that very many documents share
 costs no more than others.
@@ -69,6 +71,17 @@ def _repeated_anchors(texts: DataFrame, copied: np.ndarray, size: int, bits: int
     return frequent_keys(texts, find, 2, bits)
 
 
+def _repeated_windows(texts: DataFrame, copied: np.ndarray, anchors: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """The field of windows that occur more than once, among those whose anchor is marked."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in _originals(batches, copied):
+            hashes, own, _, _ = _windows(batch.column("text"), size)
+            yield hashes[is_marked(anchors, own)]
+
+    return frequent_keys(texts, find, 2, bits)
+
+
 def _originals(batches: Iterator[pa.RecordBatch], copied: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Small slices of the rows that are known to be no copies, or may be one by their version's bit alone."""
     for batch in batches:
@@ -77,13 +90,13 @@ def _originals(batches: Iterator[pa.RecordBatch], copied: np.ndarray) -> Iterato
         yield from small_slices(iter([batch.filter(pa.array(kept))]), SLICE)
 
 
-def _candidates(texts: DataFrame, copied: np.ndarray, repeated: np.ndarray, size: int) -> DataFrame:
-    """``doc_id, version, window, check, start`` of the windows whose anchor is marked; two hashes tell windows apart."""
+def _candidates(texts: DataFrame, copied: np.ndarray, anchors: np.ndarray, repeated: np.ndarray, size: int) -> DataFrame:
+    """``doc_id, version, window, check, start`` of the windows marked in both fields; two hashes tell windows apart."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _originals(batches, copied):
-            hashes, anchors, owner, start = _windows(batch.column("text"), size)
-            kept = np.flatnonzero(is_marked(repeated, anchors))
+            hashes, own, owner, start = _windows(batch.column("text"), size)
+            kept = np.flatnonzero(is_marked(anchors, own) & is_marked(repeated, hashes))
             other, inside = hash_words(batch.column("text"), seed=1).shingles(size)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -173,8 +186,10 @@ def _repeated_starts(text: DataFrame, size: int) -> DataFrame:
     copies = places.join(several, ["version", "check"]).where("doc_id > first").select(*key).distinct()
     firsts = cut_lineage(only_marked(text, "version", copied).join(copies, key, "left_anti"))
     originals = text.withColumn("checked", F.lit(False)).unionByName(firsts.withColumn("checked", F.lit(True)))
-    repeated = _repeated_anchors(originals, copied, size, field_bits(size_in_bytes // 8))
-    windows = cut_lineage(_candidates(originals, copied, repeated, size))
+    bits = field_bits(size_in_bytes // 8)
+    anchors = _repeated_anchors(originals, copied, size, bits)
+    repeated = _repeated_windows(originals, copied, anchors, size, bits)
+    windows = cut_lineage(_candidates(originals, copied, anchors, repeated, size))
     place = F.struct("doc_id", "start")
     first = windows.groupBy("window", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(first.drop("n"), ["window", "check"]).where(place > F.col("first")).select(*key, "start")
