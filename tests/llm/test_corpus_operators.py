@@ -328,6 +328,18 @@ def test_an_insult_late_in_a_run_of_letters_counts():
     assert late > plain
 
 
+def test_training_holds_little_more_than_the_ngrams():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=12)) for _ in range(30_000)]
+    texts = [" ".join(rng.choices(words, k=100)) for _ in range(1500)]
+    tracemalloc.start()
+    try:
+        toxicity.train(texts, [i % 2 for i in range(1500)], epochs=1)
+        assert tracemalloc.get_traced_memory()[1] < 95_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_long_texts_are_in_the_labelled_sample(spark):
     documents = spark.createDataFrame([(i, "word " * 10**i) for i in range(6)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int")

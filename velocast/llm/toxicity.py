@@ -125,18 +125,47 @@ def _adam_step(
     weights -= scratch
 
 
+@dataclass(frozen=True)
+class _Grams:
+    """The n-grams of all words, one after the other, and where each word's begin (one entry more than words)."""
+
+    grams: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_words(cls, words: list[str], buckets: int, at_once: int = 10_000) -> _Grams:
+        """Made for ``at_once`` words at a time, as hashing needs many times the memory of its result."""
+        grams, sizes = [], [np.zeros(1, np.int64)]
+        for k in range(0, len(words), at_once):
+            part = words[k : k + at_once]
+            gram, word = subwords(part, buckets)
+            grams.append(gram.astype(np.int32))
+            sizes.append(np.bincount(word, minlength=len(part)))
+        return cls(np.concatenate(grams), np.cumsum(np.concatenate(sizes)))
+
+    def only(self, known: np.ndarray) -> _Grams:
+        """Without the n-grams that are not known; the others are numbered anew."""
+        found = known[self.grams]
+        before = np.concatenate([[0], np.cumsum(found)])
+        return _Grams((np.cumsum(known) - 1).astype(np.int32)[self.grams[found]], before[self.bounds])
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of the given words in order, and how many each word has."""
+        starts = self.bounds[words]
+        sizes = self.bounds[words + 1] - starts
+        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return self.grams[places], sizes
+
+
 class _Batch:
-    """Documents of one training step as index arrays: text -> distinct words -> subwords."""
+    """Documents of one training step: text -> distinct words -> n-grams.  What sizes tell is left to the step."""
 
-    def __init__(self, texts: list[np.ndarray], labels: np.ndarray, grams: list[np.ndarray]) -> None:
-        words, self.word = np.unique(np.concatenate(texts), return_inverse=True)
+    def __init__(self, texts: list[np.ndarray], labels: np.ndarray, grams: _Grams) -> None:
+        words, word = np.unique(np.concatenate(texts), return_inverse=True)
+        self.word = word.astype(np.int32)
+        self.gram, self.gram_sizes = grams.of(words)
         self.labels = labels
         self.sizes = np.array([len(t) for t in texts])
-        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
-        own = [grams[w] for w in words.tolist()]
-        self.word_sizes = np.array([max(1, len(g)) for g in own])
-        self.gram_word = np.repeat(np.arange(len(words), dtype=np.int32), [len(g) for g in own])
-        self.gram = np.concatenate(own).astype(np.int32)
 
 
 def train(
@@ -164,17 +193,14 @@ def train(
     used = [i for i, w in enumerate(words) if len(w)]
     if not used:
         return SubwordModel(np.zeros(buckets, np.float32), np.zeros(buckets, bool), 0.0)
-    gram, word = subwords(list(places), buckets)
-    bounds = np.searchsorted(word, np.arange(1, len(places)))
-    every = np.split(gram, bounds)
+    every = _Grams.of_words(list(places), buckets)
     target = np.array(labels)
     seen = np.zeros((2, buckets), np.int64)
     for i in used:
-        own = np.concatenate([every[w] for w in np.unique(words[i]).tolist()])
+        own, _ = every.of(np.unique(words[i]))
         seen[target[i]] += np.bincount(own, minlength=buckets) > 0
     known = seen.sum(0) >= least_documents
-    number = np.cumsum(known) - 1
-    every = [number[g[known[g]]] for g in every]
+    every = every.only(known)
     seen = seen[:, known]
     rng = np.random.default_rng(seed)
     order = rng.permutation(used)
@@ -197,15 +223,17 @@ def train(
         rate = 0.3 * (1 - epoch / epochs)
         for b in batches:
             step += 1
-            gram, gram_word = b.gram.astype(np.intp), b.gram_word.astype(np.intp)
-            vectors = _sums(grams, gram, gram_word, len(b.word_sizes)) / b.word_sizes
-            hidden = _sums(vectors, b.word, b.doc, len(b.sizes)) / b.sizes
+            gram, gram_word = b.gram.astype(np.intp), np.repeat(np.arange(len(b.gram_sizes)), b.gram_sizes)
+            word, doc = b.word.astype(np.intp), np.repeat(np.arange(len(b.sizes)), b.sizes)
+            word_sizes = np.maximum(1, b.gram_sizes)
+            vectors = _sums(grams, gram, gram_word, len(word_sizes)) / word_sizes
+            hidden = _sums(vectors, word, doc, len(b.sizes)) / b.sizes
             logits = hidden.T @ softmax + bias
             odds = np.exp(logits - logits.max(1, keepdims=True))
             error = odds / odds.sum(1, keepdims=True)
             error[np.arange(len(b.labels)), b.labels] -= 1
             error /= len(b.labels)
-            to_word = _sums(softmax @ error.T / b.sizes, b.doc, b.word, len(b.word_sizes)) / b.word_sizes
+            to_word = _sums(softmax @ error.T / b.sizes, doc, word, len(word_sizes)) / word_sizes
             slopes = [_sums(to_word, gram_word, gram, grams.shape[1]), hidden @ error, error.sum(0)]
             for p, g, m, v, t in zip(parts, slopes, first, second, scratch):
                 _adam_step(p, g, m, v, t, rate / (1 - 0.9**step), 1 - 0.99**step, damping)
