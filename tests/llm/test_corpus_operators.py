@@ -259,6 +259,28 @@ def test_search_ranks_ties_by_id_in_blocks_of_any_size(spark):
     assert {q for q, *_ in found[16]} == {1, 3, 5, 7, 9}
 
 
+def test_search_scores_few_documents_in_full():
+    rng = np.random.default_rng(5)
+    # Made-up texts on 64 subjects: each has frequent words and some of its subject's own.
+    texts = [
+        " ".join([f"w{w}" for w in (rng.pareto(0.7, 90) * 4).astype(int) % 3000] + [f"s{i % 64}x{w}" for w in rng.integers(0, 40, 15)])
+        for i in range(1024)
+    ]
+    shard = next(search._unpacked([search._packed([np.arange(1024)], [search._postings(pa.array(texts))])]))
+    queries = search.Queries.of(list(range(64)), texts[:64])
+    holding = np.diff(shard["ends"], prepend=0)[np.searchsorted(shard["terms"], queries.terms)]
+    index = search._Shard(shard, queries, np.log1p((1024 - holding + 0.5) / (holding + 0.5)), 120.0)
+    terms = np.split(queries.places, queries.bounds[1:-1])
+    assert (index.row >= 0).sum() > 20
+    scored = 0
+    for i, bounds in enumerate(index.bounds(terms)):
+        docs, _ = index.best(terms[i], bounds, 10, 0.0)
+        every, full = index.best(terms[i], bounds + 1e6, 10, 1e-9)
+        assert len(every) > 1000 and set(every[np.argsort(-full)[:10]]) <= set(docs)
+        scored += len(docs)
+    assert scored < 64 * 1024 // 10
+
+
 def test_mixing_uses_every_document_and_evens_out_sources(spark, empty):
     rows = [(i, "word " * 10, "aa", "large" if i % 10 else "small", 0, "") for i in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), evenness=0.8).groupBy("source").agg(
